@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from starsight.plans import exploration, profiling, quality, rankings, reports, segments, trends
-from starsight.sources import read_star
+from starsight.sinks import suite, warehouse
+from starsight.sources import landing, read_star, read_table
 
 
 def today() -> dt.date:
@@ -211,3 +212,66 @@ def profile_tables(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def profile_columns(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return profiling.profile_columns(read_star(spark, warehouse_dir))
+
+
+# Loads from delivered files ------------------------------------------------
+
+LOAD_DATABASE = "sales_loaded"
+REPORT_DATABASE = "sales_reports"
+
+
+def _lines(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return read_table(spark, warehouse_dir, "landing_lines")
+
+
+def load_customers(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return landing.load_customers(_lines(spark, warehouse_dir))
+
+
+def load_products(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return landing.load_products(_lines(spark, warehouse_dir))
+
+
+def load_sales(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return landing.load_sales(_lines(spark, warehouse_dir))
+
+
+def rejected_lines(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return landing.rejected_lines(_lines(spark, warehouse_dir))
+
+
+def load_warehouse(spark: SparkSession, warehouse_dir: str, database: str = LOAD_DATABASE) -> DataFrame:
+    return warehouse.load_warehouse(spark, _lines(spark, warehouse_dir), database)
+
+
+def merge_customer_deliveries(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    customers = read_star(spark, warehouse_dir).customers
+    return warehouse.merge_customer_deliveries(customers, _lines(spark, warehouse_dir))
+
+
+# Published views, history slices and the suite --------------------------------
+
+
+def publish_report_views(
+    spark: SparkSession, warehouse_dir: str, database: str = REPORT_DATABASE, as_of: dt.date | None = None
+) -> DataFrame:
+    warehouse.register_star(spark, warehouse_dir, database)
+    return warehouse.publish_report_views(spark, database, as_of)
+
+
+def snapshot_customer_report(
+    spark: SparkSession, warehouse_dir: str, as_of: dt.date | None = None, database: str = REPORT_DATABASE
+) -> DataFrame:
+    return warehouse.snapshot_customer_report(read_star(spark, warehouse_dir), as_of or today(), database)
+
+
+def snapshot_product_report(
+    spark: SparkSession, warehouse_dir: str, as_of: dt.date | None = None, database: str = REPORT_DATABASE
+) -> DataFrame:
+    return warehouse.snapshot_product_report(read_star(spark, warehouse_dir), as_of or today(), database)
+
+
+def run_analysis_suite(
+    spark: SparkSession, warehouse_dir: str, as_of: dt.date | None = None, database: str = REPORT_DATABASE
+) -> DataFrame:
+    return suite.run_analysis_suite(read_star(spark, warehouse_dir), as_of or today(), database)

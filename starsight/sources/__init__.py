@@ -6,9 +6,33 @@ from starsight.sources.schemas import (
     PRODUCT_SCHEMA,
     SALES_SCHEMA,
 )
+from starsight.sources.landing import (
+    CUSTOMERS,
+    KINDS,
+    PRODUCTS,
+    SALES,
+    accepted_rows,
+    load_counts,
+    load_customers,
+    load_products,
+    load_sales,
+    read_delivered_csv,
+    rejected_lines,
+)
 from starsight.sources.star import Star, read_star, read_table
 
 __all__ = [
+    "CUSTOMERS",
+    "KINDS",
+    "PRODUCTS",
+    "SALES",
+    "accepted_rows",
+    "load_counts",
+    "load_customers",
+    "load_products",
+    "load_sales",
+    "read_delivered_csv",
+    "rejected_lines",
     "CUSTOMER_SCHEMA",
     "LANDING_SCHEMA",
     "PRODUCT_SCHEMA",
