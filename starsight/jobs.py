@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsight.plans import exploration, profiling, quality, rankings, reports, segments, trends
+from starsight.plans import approximate, customers, exploration, profiling, quality, rankings, reports, segments, trends
 from starsight.sinks import suite, warehouse
 from starsight.sources import landing, read_star, read_table
 
@@ -275,3 +275,30 @@ def run_analysis_suite(
     spark: SparkSession, warehouse_dir: str, as_of: dt.date | None = None, database: str = REPORT_DATABASE
 ) -> DataFrame:
     return suite.run_analysis_suite(read_star(spark, warehouse_dir), as_of or today(), database)
+
+
+# Customer behaviour and approximate measures -----------------------------------
+
+
+def customer_cohort_retention(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return customers.customer_cohort_retention(read_star(spark, warehouse_dir))
+
+
+def customer_purchase_intervals(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return customers.customer_purchase_intervals(read_star(spark, warehouse_dir))
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return approximate.approx_distinct_customers_monthly(read_star(spark, warehouse_dir))
+
+
+def approx_kpi_summary(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return approximate.approx_kpi_summary(read_star(spark, warehouse_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return approximate.approx_order_value_quantiles(read_star(spark, warehouse_dir))
+
+
+def approx_top_products(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return approximate.approx_top_products(read_star(spark, warehouse_dir))
