@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsight.plans import approximate, customers, exploration, profiling, quality, rankings, reports, segments, trends
+from starsight.plans import approximate, baskets, customers, exploration, profiling, quality, rankings, reports, segments, trends
 from starsight.sinks import suite, warehouse
 from starsight.sources import landing, read_star, read_table
 
@@ -302,3 +302,22 @@ def approx_order_value_quantiles(spark: SparkSession, warehouse_dir: str) -> Dat
 
 def approx_top_products(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return approximate.approx_top_products(read_star(spark, warehouse_dir))
+
+
+# Market baskets -------------------------------------------------------------------
+
+
+def product_pairs_bought_together(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return baskets.product_pairs_bought_together(read_star(spark, warehouse_dir))
+
+
+def frequent_product_sets(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return baskets.frequent_product_sets(read_star(spark, warehouse_dir))
+
+
+def association_rules(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return baskets.association_rules(read_star(spark, warehouse_dir))
+
+
+def similar_customers(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return baskets.similar_customers(read_star(spark, warehouse_dir))
