@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starsight.plans import approximate, baskets, customers, exploration, profiling, quality, rankings, reports, segments, trends
 from starsight.sinks import suite, warehouse
 from starsight.sources import landing, read_star, read_table
+from starsight.streaming import jobs as streams
+from starsight.streaming import state
 
 
 def today() -> dt.date:
@@ -321,3 +323,33 @@ def association_rules(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def similar_customers(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return baskets.similar_customers(read_star(spark, warehouse_dir))
+
+
+# Streaming ------------------------------------------------------------------------
+
+
+def monthly_sales_stream(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    root = state.stream_root(spark, "monthly_sales_stream", warehouse_dir)
+    return streams.monthly_sales_stream(spark, streams.read_fact_stream(spark, warehouse_dir), root)
+
+
+def daily_product_sales_stream(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    root = state.stream_root(spark, "daily_product_sales_stream", warehouse_dir)
+    return streams.daily_product_sales_stream(spark, streams.read_fact_stream(spark, warehouse_dir), root)
+
+
+def customer_totals_stream(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    root = state.stream_root(spark, "customer_totals_stream", warehouse_dir)
+    return streams.customer_totals_stream(spark, streams.read_fact_stream(spark, warehouse_dir), root)
+
+
+def kpi_summary_stream(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    root = state.stream_root(spark, "kpi_summary_stream", warehouse_dir)
+    star = read_star(spark, warehouse_dir)
+    lines = streams.read_fact_stream(spark, warehouse_dir)
+    return streams.kpi_summary_stream(spark, lines, star.customers, star.products, root)
+
+
+def load_sales_stream(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    root = state.stream_root(spark, "load_sales_stream", warehouse_dir)
+    return streams.load_sales_stream(spark, streams.read_landing_stream(spark, warehouse_dir), root)
