@@ -1,17 +1,26 @@
 """Relational building blocks the analyses are made of."""
 
-from starsight.operators.dimension import FACT_KEY, totals_by_dimension, with_dimension
-from starsight.operators.ranking import count_below, quintile_score, top_n, top_n_ranked, top_n_per_group
+from starsight.operators.dimension import FACT_KEY, aggregate_by_dimension_row, totals_by_dimension, with_dimension
+from starsight.operators.ranking import (
+    count_below,
+    quintile_score,
+    top_n,
+    top_n_per_group,
+    top_n_ranked,
+    values_below,
+)
 from starsight.operators.windows import running, whole
 
 __all__ = [
     "FACT_KEY",
+    "aggregate_by_dimension_row",
     "count_below",
     "quintile_score",
     "running",
     "top_n",
     "top_n_per_group",
     "top_n_ranked",
+    "values_below",
     "totals_by_dimension",
     "whole",
     "with_dimension",

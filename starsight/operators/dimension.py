@@ -76,3 +76,71 @@ def totals_by_dimension(
     fact_names = [c for c in per_key.columns if c != key and c not in measure_names]
     joined = with_dimension(per_key, dim, key, by)
     return joined.groupBy(*fact_names, *by).agg(*[combine[k](n).alias(n) for n, k, _ in measures])
+
+
+_COMBINE = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max, "distinct": F.max}
+
+
+def _partial(kind: str, column: str | None) -> Column:
+    if kind == "distinct":
+        return F.count_distinct(column)
+    if kind == "count":
+        return F.count(F.lit(1) if column is None else column)
+    return {"sum": F.sum, "min": F.min, "max": F.max}[kind](column)
+
+
+def aggregate_by_dimension_row(
+    lines: DataFrame,
+    dim: DataFrame,
+    key: str,
+    dim_columns: Sequence[str],
+    measures: Sequence[tuple[str, str, str | None]],
+    derived: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Group fact lines by the dimension row they match, aggregating per key before the join.
+
+    Groups are ``key`` (the dimension's copy) plus ``derived`` columns computed from
+    ``dim_columns`` (or ``dim_columns`` themselves when ``derived`` is None); all
+    lines matching no dimension row (NULL or unknown key) form one group whose
+    dimension columns are NULL. ``measures`` are ``(name, kind, column)`` with kind
+    ``sum``, ``count`` (``None`` counts lines), ``min``, ``max`` or ``distinct``
+    (exact count of distinct non-NULL values).
+
+    The result equals grouping the left-joined lines directly -- a line matching
+    two identical dimension rows counts twice in sums and once in distinct
+    counts -- but the fact is first reduced to one row per key, so neither a hot
+    key nor a large dimension makes the fact itself cross a shuffle:
+
+    * matched groups join the per-key aggregates to the dimension rows; every
+      matched group holds a single key, so per-key distinct counts are exact;
+    * the unmatched group needs distinct values across several keys, so its
+      lines are taken again from the fact: those with a NULL key, plus those
+      whose key is in the (runtime-sized, usually broadcast) set of orphan keys.
+    """
+    derived = derived or {c: F.col(c) for c in dim_columns}
+    partial = [_partial(kind, column).alias(name) for name, kind, column in measures]
+    per_key = lines.groupBy(key).agg(*partial)
+    rows = dim.select(key, *dim_columns).where(F.col(key).isNotNull())
+
+    def finish(grouped: DataFrame) -> DataFrame:
+        return grouped.select(key, *[expr.alias(name) for name, expr in derived.items()], *[n for n, _, _ in measures])
+
+    matched = per_key.join(rows, key).groupBy(key, *dim_columns).agg(
+        *[_COMBINE[kind](name).alias(name) for name, kind, _ in measures]
+    )
+    matched = finish(matched).groupBy(key, *derived).agg(*[_COMBINE[kind](name).alias(name) for name, kind, _ in measures])
+
+    dim_keys = rows.select(key).distinct()
+    orphan_keys = per_key.select(key).where(F.col(key).isNotNull()).join(dim_keys, key, "left_anti")
+    unmatched_lines = lines.where(F.col(key).isNull()).unionByName(lines.join(orphan_keys, key, "left_semi"))
+    types = dict(dim.select(key, *dim_columns).dtypes)
+    unmatched = (
+        unmatched_lines.agg(*partial, F.count(F.lit(1)).alias("_lines"))
+        .where(F.col("_lines") > 0)
+        .select(
+            F.lit(None).cast(types[key]).alias(key),
+            *[F.lit(None).cast(types[c]).alias(c) for c in dim_columns],
+            *[n for n, _, _ in measures],
+        )
+    )
+    return matched.unionByName(finish(unmatched))

@@ -1,8 +1,8 @@
 """Approximate measures for very large fact tables.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``): each task
-builds a fixed-size sketch and only sketches cross the shuffle, however many
-distinct values there are. Quantiles use Spark's mergeable quantile summaries
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``): each task builds a
+fixed-size sketch and only sketches cross the shuffle, however many distinct
+values there are. Quantiles use Spark's mergeable quantile summaries
 (``percentile_approx``), whose returned values are actual data values.
 Counts of lines stay exact, since a plain count is as cheap as an estimate.
 """
@@ -15,35 +15,41 @@ from pyspark.sql import functions as F
 from starsight.functions import month_start
 from starsight.sources import Star
 
-# Relative standard deviation of the distinct-count sketches: 0.5% keeps every
-# estimate well inside a 2% bound.
-SKETCH_RSD = 0.005
+# Sketch sizes as log2 of the number of HLL buckets; the relative standard error
+# is about 1.04 / sqrt(2 ** lg_k): 0.4% for 16 (held to 2%), 0.8% for 14 (held to 5%).
+KPI_LG_K = 16
+MONTHLY_LG_K = 14
 QUANTILES = [0.5, 0.9, 0.99, 0.999]
 
 
-def approx_distinct_customers_monthly(star: Star, rsd: float = SKETCH_RSD) -> DataFrame:
+def _distinct(column: str, lg_k: int) -> F.Column:
+    """Estimated distinct non-NULL values of ``column`` (0 when there are none)."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)), F.lit(0)).cast("bigint")
+
+
+def approx_distinct_customers_monthly(star: Star, lg_k: int = MONTHLY_LG_K) -> DataFrame:
     """Per calendar month of dated lines: exact line count, approximate distinct customers and orders."""
     return (
         star.sales.where(F.col("order_date").isNotNull())
         .groupBy(month_start("order_date").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.approx_count_distinct("customer_key", rsd).alias("approx_customers"),
-            F.approx_count_distinct("order_number", rsd).alias("approx_orders"),
+            _distinct("customer_key", lg_k).alias("approx_customers"),
+            _distinct("order_number", lg_k).alias("approx_orders"),
         )
         .orderBy("month")
     )
 
 
-def approx_kpi_summary(star: Star, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_kpi_summary(star: Star, lg_k: int = KPI_LG_K) -> DataFrame:
     """Exact lines, sales and units with approximate distinct orders, customers and products (one row)."""
     return star.sales.agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("sales_amount").alias("total_sale"),
         F.sum("quantity").alias("items_sold"),
-        F.approx_count_distinct("order_number", rsd).alias("approx_orders"),
-        F.approx_count_distinct("customer_key", rsd).alias("approx_customers"),
-        F.approx_count_distinct("product_key", rsd).alias("approx_products"),
+        _distinct("order_number", lg_k).alias("approx_orders"),
+        _distinct("customer_key", lg_k).alias("approx_customers"),
+        _distinct("product_key", lg_k).alias("approx_products"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsight.functions import cost_range, customer_status, month_diff
-from starsight.operators import count_below, quintile_score, totals_by_dimension, whole
+from starsight.operators import quintile_score, totals_by_dimension, values_below, whole
 from starsight.plans.reports import REPORT_CUSTOMERS_SQL, REPORT_PRODUCTS_SQL, report_customers, report_products
 from starsight.sources import Star
 
@@ -103,7 +103,7 @@ def rfm_scores(star: Star, as_of: dt.date) -> DataFrame:
     a customer key and ``b`` the rows that are strictly better placed (a later
     purchase counts as better for recency: rows with greater recency are below;
     fewer orders and lower sales are below for frequency and spending). NULL
-    metrics score 1; ties score alike. The counts come from ``count_below``, which
+    metrics score 1; ties score alike. The counts come from ``values_below``, which
     never gathers all customers into one task.
     """
     report = report_customers(star, as_of).where(F.col("customer_key").isNotNull())
@@ -118,9 +118,11 @@ def rfm_scores(star: Star, as_of: dt.date) -> DataFrame:
         (-F.col("recency")).alias("_neg_recency"),
     )
     n = report.agg(F.count(F.lit(1))).scalar()
-    scored = count_below(rows, "_neg_recency", "_r_below")
-    scored = count_below(scored, "total_orders", "_f_below")
-    scored = count_below(scored, "total_sales", "_m_below")
+    scored = (
+        rows.join(values_below(rows, "_neg_recency", "_r_below"), "_neg_recency", "left")
+        .join(values_below(rows, "total_orders", "_f_below"), "total_orders", "left")
+        .join(values_below(rows, "total_sales", "_m_below"), "total_sales", "left")
+    )
     r = quintile_score(F.col("_r_below"), n)
     f = quintile_score(F.col("_f_below"), n)
     m = quintile_score(F.col("_m_below"), n)

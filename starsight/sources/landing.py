@@ -82,7 +82,12 @@ def _fields(kind: FileKind, lines: DataFrame) -> DataFrame:
 
 
 def _typed(kind: FileKind, lines: DataFrame) -> DataFrame:
-    """Every data line of ``kind`` with typed columns and an ``_accepted`` flag."""
+    """Every data line of ``kind`` with typed columns and an ``_accepted`` flag.
+
+    The typed row is emitted through a one-element ``inline`` generator. A filter
+    on its output cannot be pushed below the generator, so the split fields are
+    computed once per line instead of being re-expanded into every condition.
+    """
     parts = _fields(kind, lines)
     bounds = {name: (lo, hi) for name, lo, hi in kind.ranges}
     values, oks = [], [F.size("_fields") == len(kind.schema.fields)]
@@ -94,7 +99,9 @@ def _typed(kind: FileKind, lines: DataFrame) -> DataFrame:
     accepted = oks[0]
     for ok in oks[1:]:
         accepted = accepted & ok
-    return parts.select("file_name", "line_no", "line", "received_at", *values, accepted.alias("_accepted"))
+    origin = ["file_name", "line_no", "line", "received_at"]
+    row = F.struct(*[F.col(c) for c in origin], *values, accepted.alias("_accepted"))
+    return parts.select(F.inline(F.array(row)))
 
 
 def accepted_rows(kind: FileKind, lines: DataFrame, with_origin: bool = False) -> DataFrame:
