@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsight.plans import approximate, baskets, customers, exploration, profiling, quality, rankings, reports, segments, trends
+from starsight.plans import approximate, baskets, customers, exploration, modeling, profiling, quality, rankings, reports, segments, trends
 from starsight.sinks import suite, warehouse
 from starsight.sources import landing, read_star, read_table
 from starsight.streaming import jobs as streams
@@ -353,3 +353,30 @@ def kpi_summary_stream(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 def load_sales_stream(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     root = state.stream_root(spark, "load_sales_stream", warehouse_dir)
     return streams.load_sales_stream(spark, streams.read_landing_stream(spark, warehouse_dir), root)
+
+
+# Predictive analyses ------------------------------------------------------------
+
+
+def customer_clusters(spark: SparkSession, warehouse_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    return modeling.customer_clusters(read_star(spark, warehouse_dir), as_of or today())
+
+
+def monthly_sales_forecast(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return modeling.monthly_sales_forecast(read_star(spark, warehouse_dir))
+
+
+def product_recommendations(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return modeling.product_recommendations(read_star(spark, warehouse_dir))
+
+
+def churn_risk(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return modeling.churn_risk(read_star(spark, warehouse_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return modeling.customer_lifetime_value(read_star(spark, warehouse_dir))
+
+
+def sales_anomaly_days(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return modeling.sales_anomaly_days(read_star(spark, warehouse_dir))
