@@ -137,3 +137,20 @@ def test_suite_writes_every_analysis_and_resumes(spark, sf0001):
 def test_jobs_run_end_to_end(spark, sf0001):
     assert jobs.load_warehouse(spark, sf0001, database=_db()).count() == 3
     assert jobs.publish_report_views(spark, sf0001, database=_db(), as_of=AS_OF).count() == 2
+
+
+def test_integrity_checks_are_recorded_and_enforced(spark, sf0001):
+    import pytest
+
+    from starsight.sinks.quality import IntegrityCheckFailed, record_integrity_checks
+
+    db = _db()
+    star = read_star(spark, sf0001)
+    stored = record_integrity_checks(star, db, fail_on=[])
+    assert stored.count() == 10
+    failing = [r.check_name for r in stored.where("NOT passed").collect()]
+    if failing:
+        with pytest.raises(IntegrityCheckFailed):
+            record_integrity_checks(star, db, fail_on=[failing[0]])
+        # the failed run's results were still stored
+        assert spark.table(f"{db}.integrity_check_history").count() == 20
