@@ -220,6 +220,7 @@ def profile_columns(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 LOAD_DATABASE = "sales_loaded"
 REPORT_DATABASE = "sales_reports"
+SUITE_DATABASE = "sales_analyses"
 
 
 def _lines(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -274,7 +275,7 @@ def snapshot_product_report(
 
 
 def run_analysis_suite(
-    spark: SparkSession, warehouse_dir: str, as_of: dt.date | None = None, database: str = REPORT_DATABASE
+    spark: SparkSession, warehouse_dir: str, as_of: dt.date | None = None, database: str = SUITE_DATABASE
 ) -> DataFrame:
     return suite.run_analysis_suite(read_star(spark, warehouse_dir), as_of or today(), database)
 

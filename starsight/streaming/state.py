@@ -63,7 +63,14 @@ def upsert_slices(batch: DataFrame, path: str, keys: list[str], slice_column: st
         merged = kept.unionByName(batch.select(*stored.columns)).checkpoint(eager=True)
     else:
         merged = batch
-    merged.write.mode("overwrite").options(**writer_opts).partitionBy(slice_column).parquet(path)
+    # One task per slice writes it, so each slice gets one file rather than one per task.
+    (
+        merged.repartition(slice_column)
+        .write.mode("overwrite")
+        .options(**writer_opts)
+        .partitionBy(slice_column)
+        .parquet(path)
+    )
 
 
 def replace_table(batch: DataFrame, path: str) -> None:
