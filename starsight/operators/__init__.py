@@ -9,12 +9,14 @@ from starsight.operators.ranking import (
     top_n_ranked,
     values_below,
 )
+from starsight.operators.reuse import materialized
 from starsight.operators.windows import running, whole
 
 __all__ = [
     "FACT_KEY",
     "aggregate_by_dimension_row",
     "count_below",
+    "materialized",
     "quintile_score",
     "running",
     "top_n",

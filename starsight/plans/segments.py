@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsight.functions import cost_range, customer_status, month_diff
-from starsight.operators import quintile_score, totals_by_dimension, values_below, whole
+from starsight.operators import materialized, quintile_score, totals_by_dimension, values_below, whole
 from starsight.plans.reports import REPORT_CUSTOMERS_SQL, REPORT_PRODUCTS_SQL, report_customers, report_products
 from starsight.sources import Star
 
@@ -105,8 +105,11 @@ def rfm_scores(star: Star, as_of: dt.date) -> DataFrame:
     fewer orders and lower sales are below for frequency and spending). NULL
     metrics score 1; ties score alike. The counts come from ``values_below``, which
     never gathers all customers into one task.
+
+    The report (one row per customer) is materialized first: the row count and the
+    three rankings each read it, and would otherwise each recompute it from the fact.
     """
-    report = report_customers(star, as_of).where(F.col("customer_key").isNotNull())
+    report = materialized(report_customers(star, as_of).where(F.col("customer_key").isNotNull()))
     rows = report.select(
         "customer_key",
         "customer_number",
