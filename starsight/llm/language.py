@@ -127,7 +127,7 @@ def identified(documents: DataFrame, labelled: DataFrame, fit_texts: int = FIT_T
         share = fit_texts / len(languages)
         chance = F.coalesce(*(F.when(F.col("lang") == k, F.lit(min(1.0, share / n))) for k, n in sizes.items()))
         drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < chance * (1 << 20)
-        rows = usable.where(drawn).groupBy(F.lit(0)).applyInPandas(fitted, "lang string, weights array<double>").collect()
+        rows = usable.where(drawn).groupBy(F.lit(True)).applyInPandas(fitted, "lang string, weights array<double>").collect()
         if rows:
             weights = np.array([r["weights"] for r in sorted(rows, key=lambda r: r["lang"])])
     model = spark.sparkContext.broadcast((idf, np.ascontiguousarray(weights.T)))
