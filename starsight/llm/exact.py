@@ -43,7 +43,8 @@ def follow(spark: SparkSession, source: str, state: str, digest=sha256, files_pe
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
-    arriving = session.readStream.schema(SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    # A stream reads folders, or whatever files a pattern matches; as a pattern, the path may be either.
+    arriving = session.readStream.schema(SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(f"{source[:-1]}[{source[-1]}]")
     # A missing id sorts last, so that a document with an id stays wherever there is one.
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "place")
     entries = (

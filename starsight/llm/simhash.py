@@ -105,7 +105,7 @@ def spanning_links(codes: list[int], radius: int) -> Iterator[tuple[int, int]]:
 
 
 def _blocks(bits: list[int], count: int) -> list[list[int]]:
-    return [list(part) for part in np.array_split(np.array(bits), count)]
+    return [part.tolist() for part in np.array_split(np.array(bits), count)]
 
 
 def _mask(bits: list[int]) -> int:
