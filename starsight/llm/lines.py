@@ -20,8 +20,10 @@ TOKEN, BUCKET, RANK = 42, 17, 6
 # Rows of one word beyond which its lines are dealt to several groups, and rows sent along at a time.
 LARGE_GROUP, SENT = 8_000, 400_000
 # What each line sends to the group of every word in its prefix.
-ROW = {"group": "<u8", "token": "<u8", "doc": "<i8", "line": "<i4", "words": "<i4", "place": "<i4", "bits": "<u8", "set": "<u4", "parted": "u1"}
+ROW = {"token": "<u8", "part": "<u4", "doc": "<i8", "line": "<i4", "words": "<i4", "place": "<i4", "bits": "<u8", "set": "<u4"}
 LAST = (1 << 63) - 1
+# Bits that mark which lines' words are needed.
+MARKS = 1 << 22
 BREAK = r"[\x20\x09-\x0D]+"
 
 
@@ -97,13 +99,14 @@ def _prefixes(documents: DataFrame, similarity: float) -> tuple[DataFrame, int]:
         of = np.repeat(np.arange(len(start)), words)[chosen]
         token, doc = token[chosen], docs[text][of]
         parts = groups[(token & WORD((1 << TOKEN) - 1)) >> WORD(TOKEN - BUCKET)]
-        salt = mix(doc.astype(WORD) * WORD(31) + line[of].astype(WORD)) % parts
-        found = {"group": mix(token) + salt, "token": token, "doc": doc, "line": line[of], "words": words[of], "place": place[chosen], "bits": bits[of], "set": whole[of] >> WORD(32), "parted": parts > 1}
+        # Part 0 is a word's only one; a frequent word's parts count from 1.
+        part = np.where(parts > 1, mix(doc.astype(WORD) * WORD(31) + line[of].astype(WORD)) % parts + WORD(1), 0)
+        found = {"token": token, "part": part, "doc": doc, "line": line[of], "words": words[of], "place": place[chosen], "bits": bits[of], "set": whole[of] >> WORD(32)}
         return {k: found[k].astype(kind) for k, kind in ROW.items()}
 
     def packed(parts: list[dict[str, np.ndarray]]) -> pa.RecordBatch:
         rows = {k: np.concatenate([p[k] for p in parts]) for k in ROW}
-        shard = (rows["group"] >> WORD(20)) % WORD(shards)
+        shard = mix(rows["token"] + rows["part"]) % WORD(shards)
         order = np.argsort(shard, kind="stable")
         edges = np.flatnonzero(np.diff(shard[order], prepend=WORD(shards)))
         values = [b"".join(rows[k][at].tobytes() for k in ROW) for at in np.split(order, edges[1:])]
@@ -136,9 +139,10 @@ def nearest_earlier(rows: dict[str, np.ndarray], similarity: float) -> pd.DataFr
     another are returned with their closest earlier line. Lines of a word that has
     several groups are returned in any case, because no group sees all of them.
     """
-    group = np.sort(rows["group"])
-    shared = (rows["parted"] > 0) | np.isin(rows["group"], group[1:][group[1:] == group[:-1]])
-    rows = {k: v[shared] for k, v in rows.items()}
+    group = rows["part"].astype(WORD) << WORD(TOKEN + RANK) | rows["token"]
+    ordered = np.sort(group)
+    shared = (rows["part"] > 0) | np.isin(group, ordered[1:][ordered[1:] == ordered[:-1]])
+    rows = {k: v[shared] for k, v in (rows | {"group": group}).items()}
     order = np.lexsort([rows[k] for k in ("line", "doc", "set", "bits", "words", "group")])
     rows = {k: v[order] for k, v in rows.items()}
     new = np.ones(len(order), bool)
@@ -150,7 +154,7 @@ def nearest_earlier(rows: dict[str, np.ndarray], similarity: float) -> pd.DataFr
     rows = {k: v[new] for k, v in rows.items()}
     order = np.lexsort([rows[k] for k in ("line", "doc", "group")])
     group, doc, line, words, place, bits = (rows[k][order] for k in ("group", "doc", "line", "words", "place", "bits"))
-    distance, near, linked = np.full(len(order), np.inf), np.full(len(order), -1), rows["parted"][order] > 0
+    distance, near, linked = np.full(len(order), np.inf), np.full(len(order), -1), rows["part"][order] > 0
     i, step = np.arange(len(order)), 0
     while len(i):
         step += 1
@@ -174,13 +178,22 @@ def nearest_earlier(rows: dict[str, np.ndarray], similarity: float) -> pd.DataFr
     return pd.concat([found[linked], copies]).reindex(columns=[c.split()[0] for c in FOUND.split(", ")])
 
 
-def _verified(documents: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """Those of ``pairs`` (``doc, line, near_doc, near_line``) whose words are similar enough, read from the texts."""
-    ends = pairs.select("doc", "line").unionByName(pairs.select(F.col("near_doc").alias("doc"), F.col("near_line").alias("line")))
-    wanted = ends.groupBy("doc").agg(F.collect_set("line").alias("lines"))
-    texts = documents.select(F.coalesce("doc_id", F.lit(LAST)).alias("doc"), F.split("text", "\n").alias("all")).join(wanted, "doc")
-    picked = texts.select("doc", F.explode(F.transform("lines", lambda n: F.struct(n.alias("line"), F.get("all", n).alias("text")))).alias("at"))
-    words = picked.select("doc", "at.line", F.array_distinct(F.array_remove(F.split("at.text", BREAK), "")).alias("words"))
+def _words(documents: DataFrame, lines: DataFrame) -> DataFrame:
+    """The distinct words of each of ``lines`` (``doc, line``), read from the texts.
+
+    A bitmap of fixed size tells most other lines apart before anything is shuffled.
+    """
+    place = F.pmod(F.xxhash64("doc", "line"), F.lit(MARKS))
+    word, bit = (place / 64).cast("int").alias("word"), F.expr("shiftleft(1L, int(place % 64))")
+    marks = lines.select(place.alias("place")).groupBy((F.col("place") / 64).cast("int").alias("word")).agg(F.bit_or(bit).alias("marks"))
+    every = documents.select(F.coalesce("doc_id", F.lit(LAST)).alias("doc"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    marked = every.withColumn("place", place).withColumn("word", word).join(F.broadcast(marks), "word").where(F.col("marks").bitwiseAND(bit) != 0)
+    words = F.array_distinct(F.array_remove(F.split("text", BREAK), "")).alias("words")
+    return marked.select("doc", "line", words).join(lines.select("doc", "line"), ["doc", "line"], "left_semi")
+
+
+def _similar(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+    """The lines of those ``pairs`` (``doc, line, near_doc, near_line``) whose words are similar enough."""
     near = words.select(F.col("doc").alias("near_doc"), F.col("line").alias("near_line"), F.col("words").alias("near_words"))
     both = pairs.join(words, ["doc", "line"]).join(near, ["near_doc", "near_line"])
     common = F.size(F.array_intersect("words", "near_words"))
@@ -222,8 +235,9 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
         .join(copies, ["doc", "line"], "left_anti"),
         "suspects",
     )
+    words = stored(_words(documents, lines), "words")
     closest = lines.where("near is not null").select("doc", "line", "near.near_doc", "near.near_line")
-    similar = stored(_verified(documents, closest, similarity), "similar")
+    similar = stored(_similar(closest, words, similarity), "similar")
     open_lines = lines.join(similar, ["doc", "line"], "left_anti").select("doc", "line", "words", "bits", "tokens", F.explode("tokens").alias("token"))
     others = lines.select(*(F.col(c).alias(f"near_{c}") for c in ("doc", "line", "words", "bits", "tokens")), F.explode("tokens").alias("token"))
     sizes = F.col("words") + F.col("near_words")
@@ -234,7 +248,7 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
         .where(F.array_min(F.array_intersect("tokens", "near_tokens")) == F.col("token"))
         .select("doc", "line", "near_doc", "near_line")
     )
-    return copies.unionByName(similar).unionByName(_verified(documents, stored(rest, "rest"), similarity))
+    return copies.unionByName(similar).unionByName(_similar(rest, words, similarity))
 
 
 def without_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
