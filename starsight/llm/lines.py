@@ -178,8 +178,8 @@ def nearest_earlier(rows: dict[str, np.ndarray], similarity: float) -> pd.DataFr
     return pd.concat([found[linked], copies]).reindex(columns=[c.split()[0] for c in FOUND.split(", ")])
 
 
-def _words(documents: DataFrame, lines: DataFrame) -> DataFrame:
-    """The distinct words of each of ``lines`` (``doc, line``), read from the texts.
+def _read(documents: DataFrame, lines: DataFrame) -> DataFrame:
+    """``lines`` (``doc, line``) with their text.
 
     A bitmap of fixed size tells most other lines apart before anything is shuffled.
     """
@@ -188,14 +188,15 @@ def _words(documents: DataFrame, lines: DataFrame) -> DataFrame:
     marks = lines.select(place.alias("place")).groupBy((F.col("place") / 64).cast("int").alias("word")).agg(F.bit_or(bit).alias("marks"))
     every = documents.select(F.coalesce("doc_id", F.lit(LAST)).alias("doc"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
     marked = every.withColumn("place", place).withColumn("word", word).join(F.broadcast(marks), "word").where(F.col("marks").bitwiseAND(bit) != 0)
-    words = F.array_distinct(F.array_remove(F.split("text", BREAK), "")).alias("words")
-    return marked.select("doc", "line", words).join(lines.select("doc", "line"), ["doc", "line"], "left_semi")
+    return marked.select("doc", "line", "text").join(lines.select("doc", "line"), ["doc", "line"], "left_semi")
 
 
-def _similar(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The lines of those ``pairs`` (``doc, line, near_doc, near_line``) whose words are similar enough."""
-    near = words.select(F.col("doc").alias("near_doc"), F.col("line").alias("near_line"), F.col("words").alias("near_words"))
-    both = pairs.join(words, ["doc", "line"]).join(near, ["near_doc", "near_line"])
+    near = texts.select(F.col("doc").alias("near_doc"), F.col("line").alias("near_line"), F.col("text").alias("near_text"))
+    both = pairs.join(texts, ["doc", "line"]).join(near, ["near_doc", "near_line"])
+    words, near_words = (F.array_distinct(F.array_remove(F.split(text, BREAK), "")) for text in ("text", "near_text"))
+    both = both.select("doc", "line", words.alias("words"), near_words.alias("near_words"))
     common = F.size(F.array_intersect("words", "near_words"))
     return both.where(common >= least_overlap(F.size("words") + F.size("near_words"), similarity)).select("doc", "line").distinct()
 
@@ -235,9 +236,9 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
         .join(copies, ["doc", "line"], "left_anti"),
         "suspects",
     )
-    words = stored(_words(documents, lines), "words")
+    texts = stored(_read(documents, lines), "texts")
     closest = lines.where("near is not null").select("doc", "line", "near.near_doc", "near.near_line")
-    similar = stored(_similar(closest, words, similarity), "similar")
+    similar = stored(_similar(closest, texts, similarity), "similar")
     open_lines = lines.join(similar, ["doc", "line"], "left_anti").select("doc", "line", "words", "bits", "tokens", F.explode("tokens").alias("token"))
     others = lines.select(*(F.col(c).alias(f"near_{c}") for c in ("doc", "line", "words", "bits", "tokens")), F.explode("tokens").alias("token"))
     sizes = F.col("words") + F.col("near_words")
@@ -248,7 +249,7 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
         .where(F.array_min(F.array_intersect("tokens", "near_tokens")) == F.col("token"))
         .select("doc", "line", "near_doc", "near_line")
     )
-    return copies.unionByName(similar).unionByName(_similar(rest, words, similarity))
+    return copies.unionByName(similar).unionByName(_similar(rest, texts, similarity))
 
 
 def without_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
