@@ -28,7 +28,8 @@ def percent_label(share: Column) -> Column:
 def fold_key(text: Column | str) -> Column:
     """Comparison key that ignores letter case and trailing spaces.
 
-    Trailing U+0020 spaces are removed, then letters are lower-cased; leading spaces
-    and every other character stay. NULL stays NULL.
+    Trailing U+0020 spaces are removed, then each letter becomes its own lower-case
+    letter, whatever stands around it; leading spaces and every other character stay. NULL stays NULL.
     """
-    return F.lower(F.regexp_replace(_col(text), " +$", ""))
+    # Lower-casing a whole text would turn a sigma at a word's end, and a dotted capital I, into other letters.
+    return F.lower(F.translate(F.rtrim(_col(text)), "\u03a3\u0130", "\u03c3i"))

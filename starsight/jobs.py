@@ -220,6 +220,7 @@ def profile_columns(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 LOAD_DATABASE = "sales_loaded"
 REPORT_DATABASE = "sales_reports"
+MERGE_DATABASE = "sales_merged"
 SUITE_DATABASE = "sales_analyses"
 
 
@@ -227,16 +228,16 @@ def _lines(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return read_table(spark, warehouse_dir, "landing_lines")
 
 
-def load_customers(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return landing.load_customers(_lines(spark, warehouse_dir))
+def load_customers(spark: SparkSession, warehouse_dir: str, database: str = LOAD_DATABASE) -> DataFrame:
+    return warehouse.load_table(spark, landing.CUSTOMERS, _lines(spark, warehouse_dir), database)
 
 
-def load_products(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return landing.load_products(_lines(spark, warehouse_dir))
+def load_products(spark: SparkSession, warehouse_dir: str, database: str = LOAD_DATABASE) -> DataFrame:
+    return warehouse.load_table(spark, landing.PRODUCTS, _lines(spark, warehouse_dir), database)
 
 
-def load_sales(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return landing.load_sales(_lines(spark, warehouse_dir))
+def load_sales(spark: SparkSession, warehouse_dir: str, database: str = LOAD_DATABASE) -> DataFrame:
+    return warehouse.load_table(spark, landing.SALES, _lines(spark, warehouse_dir), database)
 
 
 def rejected_lines(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -247,9 +248,9 @@ def load_warehouse(spark: SparkSession, warehouse_dir: str, database: str = LOAD
     return warehouse.load_warehouse(spark, _lines(spark, warehouse_dir), database)
 
 
-def merge_customer_deliveries(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    customers = read_star(spark, warehouse_dir).customers
-    return warehouse.merge_customer_deliveries(customers, _lines(spark, warehouse_dir))
+def merge_customer_deliveries(spark: SparkSession, warehouse_dir: str, database: str = MERGE_DATABASE) -> DataFrame:
+    warehouse.register_star(spark, warehouse_dir, database)
+    return warehouse.apply_customer_deliveries(spark, _lines(spark, warehouse_dir), database)
 
 
 # Published views, history slices and the suite --------------------------------
@@ -277,7 +278,8 @@ def snapshot_product_report(
 def run_analysis_suite(
     spark: SparkSession, warehouse_dir: str, as_of: dt.date | None = None, database: str = SUITE_DATABASE
 ) -> DataFrame:
-    return suite.run_analysis_suite(read_star(spark, warehouse_dir), as_of or today(), database)
+    as_of = as_of or today()
+    return suite.run_analysis_suite(read_star(spark, warehouse_dir), as_of, database, run_id=f"{as_of} {warehouse_dir}")
 
 
 # Customer behaviour and approximate measures -----------------------------------

@@ -64,16 +64,14 @@ def suite_analyses(as_of: dt.date) -> dict[str, Callable[[Star], DataFrame]]:
 
 
 def _finished(spark: SparkSession, database: str, run_id: str) -> dict[str, int]:
-    if not spark.catalog.tableExists(PROGRESS_TABLE, database):
+    """Analyses stored since the last complete run with ``run_id``, and their row counts."""
+    if not spark.catalog.tableExists(f"{database}.{PROGRESS_TABLE}"):
         return {}
-    rows = (
-        spark.table(f"{database}.{PROGRESS_TABLE}")
-        .where(F.col("run_id") == run_id)
-        .groupBy("analysis_name")
-        .agg(F.max("row_count").alias("row_count"))
-        .collect()
-    )
-    return {r.analysis_name: r.row_count for r in rows}
+    progress = spark.table(f"{database}.{PROGRESS_TABLE}").where(F.col("run_id") == run_id)
+    # A record without a name closes a complete run.
+    closed = progress.where("analysis_name IS NULL").agg(F.max("finished_at").alias("closed"))
+    open_run = progress.join(F.broadcast(closed), (F.col("finished_at") > F.col("closed")) | F.col("closed").isNull())
+    return {r.analysis_name: r.row_count for r in open_run.collect()}
 
 
 def run_analysis_suite(
@@ -81,30 +79,36 @@ def run_analysis_suite(
 ) -> DataFrame:
     """Write every suite analysis to ``database.<analysis name>``; return (analysis_name, row_count).
 
-    ``run_id`` (default: the as-of date) identifies the run for restarts.
+    ``run_id`` (default: the as-of date) identifies the run for restarts; runs over different
+    inputs need different ones. After a failure, a call with the same id redoes only what is
+    missing; after a complete run it computes everything anew. An analysis that fails
+    doesn't stop the others; its error is raised once they are stored.
     """
     spark = star.sales.sparkSession
     ensure_database(spark, database)
     run_id = run_id or as_of.isoformat()
-    done = _finished(spark, database, run_id)
-    todo = {name: f for name, f in suite_analyses(as_of).items() if name not in done}
+    counts = _finished(spark, database, run_id)
+    todo = {name: f for name, f in suite_analyses(as_of).items() if name not in counts}
 
-    def run(name: str, analysis: Callable[[Star], DataFrame]) -> tuple[str, int]:
+    def run(name: str, analysis: Callable[[Star], DataFrame]) -> int:
         refresh_table(analysis(star), database, name)
-        return name, spark.table(f"{database}.{name}").count()
+        return spark.table(f"{database}.{name}").count()
 
+    def record(name: str | None, rows: int | None) -> None:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        row = spark.createDataFrame([(run_id, name, rows, now)], "run_id string, analysis_name string, row_count bigint, finished_at timestamp")
+        row.write.mode("append").format("parquet").saveAsTable(f"{database}.{PROGRESS_TABLE}")
+
+    errors = []
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = [pool.submit(run, name, f) for name, f in todo.items()]
+        futures = {pool.submit(run, name, f): name for name, f in todo.items()}
         for future in as_completed(futures):
-            name, rows = future.result()
-            record = spark.createDataFrame(
-                [(run_id, name, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-                "run_id string, analysis_name string, row_count bigint, finished_at timestamp",
-            )
-            record.write.mode("append").format("parquet").saveAsTable(f"{database}.{PROGRESS_TABLE}")
-    return (
-        spark.table(f"{database}.{PROGRESS_TABLE}")
-        .where(F.col("run_id") == run_id)
-        .groupBy("analysis_name")
-        .agg(F.max("row_count").alias("row_count"))
-    )
+            if future.exception() is not None:
+                errors.append(future.exception())
+                continue
+            counts[futures[future]] = future.result()
+            record(futures[future], future.result())
+    if errors:
+        raise errors[0]
+    record(None, None)
+    return spark.createDataFrame(sorted(counts.items()), "analysis_name string, row_count bigint")

@@ -14,6 +14,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def ensure_database(spark: SparkSession, database: str) -> str:
@@ -53,18 +54,19 @@ def register_parquet(spark: SparkSession, database: str, table: str, path: str)
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
 
-def overwrite_slice(df: DataFrame, database: str, table: str, slice_column: str) -> None:
-    """Write ``df`` into a table partitioned by ``slice_column``, replacing only the slices it holds.
+def overwrite_slice(df: DataFrame, database: str, table: str, slice_column: str, value: dt.date) -> None:
+    """Make ``df`` the slice ``value`` of a table partitioned by the date ``slice_column``.
 
-    Other slices stay unchanged (dynamic partition overwrite); the table is
-    created on first use.
+    Only that slice is named in the statement, so all others stay as they are
+    whatever the session's overwrite mode. The table is created on first use.
     """
     spark = df.sparkSession
     ensure_database(spark, database)
-    ordered = df.select(*[c for c in df.columns if c != slice_column], slice_column)
-    if not spark.catalog.tableExists(table, database):
-        ordered.limit(0).write.partitionBy(slice_column).format("parquet").saveAsTable(f"{database}.{table}")
-    (
-        ordered.write.option("partitionOverwriteMode", "dynamic")
-        .insertInto(f"{database}.{table}", overwrite=True)
+    rows = df.drop(slice_column)
+    if not spark.catalog.tableExists(f"{database}.{table}"):
+        empty = rows.limit(0).withColumn(slice_column, F.lit(value))
+        empty.write.partitionBy(slice_column).format("parquet").saveAsTable(f"{database}.{table}")
+    spark.sql(
+        f"INSERT OVERWRITE TABLE `{database}`.`{table}` PARTITION (`{slice_column}` = DATE'{value.isoformat()}') SELECT * FROM {{rows}}",
+        rows=rows,
     )

@@ -71,7 +71,7 @@ def _convert(field: Column, dtype: T.DataType, bounds: tuple[int, int] | None) -
 
 def _fields(kind: FileKind, lines: DataFrame) -> DataFrame:
     """Data lines of ``kind`` with their split fields (``_fields``) and text (``_text``)."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     return (
         lines.where(F.col("file_name").startswith(kind.prefix))
         .where(F.col("line_no") != 1)

@@ -16,9 +16,7 @@ from starsight.functions import int_div, month_start
 from starsight.sources import SALES, accepted_rows
 from starsight.sources.landing import rejected_rows
 from starsight.sources.schemas import LANDING_SCHEMA, SALES_SCHEMA
-from starsight.streaming.state import path_exists, replace_table, run_available, stream_root, upsert_slices
-
-CUSTOMER_SLICES = 64
+from starsight.streaming.state import append_changes, latest_rows, path_exists, replace_table, run_available, stream_root
 
 
 def read_fact_stream(spark: SparkSession, folder: str, pattern: str = "fact_sales*.parquet", max_files: int | None = None) -> DataFrame:
@@ -37,12 +35,12 @@ def read_landing_stream(spark: SparkSession, folder: str, pattern: str = "landin
     return reader.parquet(folder)
 
 
-def _upserting(agg: DataFrame, root: str, name: str, keys: list[str], slice_column: str) -> StreamingQuery:
+def _upserting(agg: DataFrame, root: str, name: str) -> StreamingQuery:
     table = f"{root}/tables/{name}"
     return (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", f"{root}/checkpoints/{name}")
-        .foreachBatch(lambda batch, _id: upsert_slices(batch, table, keys, slice_column))
+        .foreachBatch(lambda batch, number: append_changes(batch, number, table))
         .trigger(availableNow=True)
         .start()
     )
@@ -77,6 +75,13 @@ def _table(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _latest(spark: SparkSession, root: str, name: str, keys: list[str], schema: str) -> DataFrame:
+    path = f"{root}/tables/{name}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return latest_rows(spark, path, keys, schema)
+
+
 def monthly_sales_stream(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """Monthly sales and line counts of dated lines, kept current as lines arrive."""
     monthly = (
@@ -84,14 +89,12 @@ def monthly_sales_stream(spark: SparkSession, lines: DataFrame, root: str) -> Da
         .groupBy(month_start("order_date").alias("order_date"))
         .agg(F.sum("sales_amount").alias("total_sales"), F.count(F.lit(1)).alias("lines"))
     )
-    run_available(_upserting(monthly, root, "monthly_sales", ["order_date"], "order_date"))
-    return _table(spark, root, "monthly_sales", "total_sales bigint, lines bigint, order_date date").select(
-        "order_date", "total_sales", "lines"
-    )
+    run_available(_upserting(monthly, root, "monthly_sales"))
+    return _latest(spark, root, "monthly_sales", ["order_date"], "order_date date, total_sales bigint, lines bigint")
 
 
 def daily_product_sales_stream(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    """Daily lines, sales and units per product; a late line amends its own day's slice."""
+    """Daily lines, sales and units per product; a late line amends its own day."""
     daily = (
         lines.where(F.col("order_date").isNotNull())
         .groupBy("order_date", "product_key")
@@ -101,11 +104,11 @@ def daily_product_sales_stream(spark: SparkSession, lines: DataFrame, root: str)
             F.sum("quantity").alias("total_quantity"),
         )
     )
-    run_available(_upserting(daily, root, "daily_product_sales", ["order_date", "product_key"], "order_date"))
-    return _table(
-        spark, root, "daily_product_sales",
-        "product_key bigint, lines bigint, total_sales bigint, total_quantity bigint, order_date date",
-    ).select("order_date", "product_key", "lines", "total_sales", "total_quantity")
+    run_available(_upserting(daily, root, "daily_product_sales"))
+    return _latest(
+        spark, root, "daily_product_sales", ["order_date", "product_key"],
+        "order_date date, product_key bigint, lines bigint, total_sales bigint, total_quantity bigint",
+    )
 
 
 def customer_totals_stream(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
@@ -113,11 +116,10 @@ def customer_totals_stream(spark: SparkSession, lines: DataFrame, root: str) ->
 
     Two queries share the input: one aggregates the additive measures per key;
     the other keeps each (customer, order) pair once and counts pairs per key.
-    Both upsert into tables sliced by a hash bucket of the key.
+    Both store the keys that each batch changed.
     """
     keyed = lines.where(F.col("customer_key").isNotNull())
-    bucket = F.pmod(F.xxhash64("customer_key"), F.lit(CUSTOMER_SLICES)).alias("slice")
-    totals = keyed.groupBy("customer_key", bucket).agg(
+    totals = keyed.groupBy("customer_key").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("sales_amount").alias("total_sales"),
         F.sum("quantity").alias("total_quantity"),
@@ -128,17 +130,17 @@ def customer_totals_stream(spark: SparkSession, lines: DataFrame, root: str) ->
         keyed.where(F.col("order_number").isNotNull())
         .select("customer_key", "order_number")
         .dropDuplicates()
-        .groupBy("customer_key", bucket)
+        .groupBy("customer_key")
         .agg(F.count(F.lit(1)).alias("total_orders"))
     )
-    run_available(_upserting(totals, root, "customer_totals", ["customer_key"], "slice"))
-    run_available(_upserting(orders, root, "customer_orders", ["customer_key"], "slice"))
-    t = _table(
-        spark, root, "customer_totals",
+    run_available(_upserting(totals, root, "customer_totals"))
+    run_available(_upserting(orders, root, "customer_orders"))
+    t = _latest(
+        spark, root, "customer_totals", ["customer_key"],
         "customer_key bigint, lines bigint, total_sales bigint, total_quantity bigint, "
-        "first_order_date date, last_order_date date, slice bigint",
+        "first_order_date date, last_order_date date",
     )
-    o = _table(spark, root, "customer_orders", "customer_key bigint, total_orders bigint, slice bigint")
+    o = _latest(spark, root, "customer_orders", ["customer_key"], "customer_key bigint, total_orders bigint")
     return t.join(o.select("customer_key", "total_orders"), "customer_key", "left").select(
         "customer_key",
         "lines",

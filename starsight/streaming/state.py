@@ -43,34 +43,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def upsert_slices(batch: DataFrame, path: str, keys: list[str], slice_column: str) -> None:
-    """Merge a micro-batch of final per-key values into a Parquet table sliced by ``slice_column``.
-
-    Only the slices the batch touches are rewritten: their stored rows whose key
-    the batch holds are replaced, the rest are kept. The merged slices are
-    checkpointed (written to the shared checkpoint folder) before the table's
-    files are overwritten, so the write never reads the files it replaces.
-    Replaying the same batch gives the same table.
+def append_changes(batch: DataFrame, number: int, path: str) -> None:
+    """Store the rows that micro-batch ``number`` changed, beside those of earlier batches.
+
+    A batch that runs again after a stop replaces its own rows only, so nothing that
+    an earlier batch stored is ever rewritten or lost.
     """
-    spark = batch.sparkSession
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
-    if path_exists(spark, path):
-        stored = spark.read.parquet(path)
-        touched = batch.select(slice_column).distinct()
-        in_touched = stored.join(touched, stored[slice_column].eqNullSafe(touched[slice_column]), "left_semi")
-        cond = [in_touched[k].eqNullSafe(batch[k]) for k in keys]
-        kept = in_touched.join(batch.select(*keys), cond, "left_anti")
-        merged = kept.unionByName(batch.select(*stored.columns)).checkpoint(eager=True)
-    else:
-        merged = batch
-    # One task per slice writes it, so each slice gets one file rather than one per task.
-    (
-        merged.repartition(slice_column)
-        .write.mode("overwrite")
-        .options(**writer_opts)
-        .partitionBy(slice_column)
-        .parquet(path)
-    )
+    batch.write.mode("overwrite").parquet(f"{path}/batch={number}")
+
+
+def latest_rows(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """The current row of every key: the one that the latest batch stored. ``schema`` lists all columns."""
+    changes = spark.read.schema(f"{schema}, batch bigint").parquet(path)
+    values = [c for c in changes.columns if c not in (*keys, "batch")]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("row"))
+    return latest.select(*keys, "row.*")
 
 
 def replace_table(batch: DataFrame, path: str) -> None:

@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from starsight import jobs
-from starsight.plans import reports
+from starsight.plans import exploration, reports
 from starsight.sinks import suite, warehouse
-from starsight.sources import landing, read_star, read_table
+from starsight.sources import Star, landing, read_star, read_table
 from tests.compare import assert_same, duck
 
 AS_OF = dt.date(2025, 1, 1)
@@ -110,28 +111,58 @@ def test_published_views_equal_reports(spark, sf001):
     assert _multiset(p_view) == _multiset(products.withColumn("avg_selling_price", F.round("avg_selling_price", 6)))
 
 
-def test_snapshots_replace_only_their_slice(spark, sf0001):
-    db = _db()
+@pytest.mark.parametrize("kind", ["customer", "product"])
+def test_snapshots_replace_only_their_slice(spark, sf0001, kind):
+    db, earlier = _db(), dt.date(2024, 6, 1)
     star = read_star(spark, sf0001)
-    first = warehouse.snapshot_customer_report(star, AS_OF, db)
-    other = warehouse.snapshot_customer_report(star, dt.date(2024, 6, 1), db)
-    again = warehouse.snapshot_customer_report(star, AS_OF, db)
-    assert _multiset(first) == _multiset(again)
-    history = spark.table(f"{db}.customer_report_history")
-    assert history.count() == first.count() + other.count()
-    report = reports.report_customers(star, AS_OF)
-    assert _multiset(first.drop("snapshot_date")) == _multiset(report)
+    snapshot = getattr(warehouse, f"snapshot_{kind}_report")
+    first = _multiset(snapshot(star, AS_OF, db))
+    other = _multiset(snapshot(star, earlier, db))
+    assert first and other
+    assert _multiset(snapshot(star, AS_OF, db)) == first
+    history = spark.table(f"{db}.{kind}_report_history")
+    assert {r.snapshot_date: r["count"] for r in history.groupBy("snapshot_date").count().collect()} == {AS_OF: len(first), earlier: len(other)}
 
 
-def test_suite_writes_every_analysis_and_resumes(spark, sf0001):
-    db = _db()
+def test_suite_redoes_only_what_failed_and_then_everything(spark, sf0001, monkeypatch):
+    db, calls = _db(), []
+    star = read_star(spark, sf0001)
+    broken = [True]
+
+    def failing(s):
+        calls.append("failing")
+        if broken[0]:
+            raise RuntimeError("planned")
+        return exploration.kpi_measures(s)
+
+    def working(s):
+        calls.append("working")
+        return s.sales.select("order_number")
+
+    monkeypatch.setattr(suite, "suite_analyses", lambda as_of: {"failing": failing, "working": working})
+    with pytest.raises(RuntimeError, match="planned"):
+        suite.run_analysis_suite(star, AS_OF, db)
+    broken[0] = False
+    lines = star.sales.count()
+    assert dict(suite.run_analysis_suite(star, AS_OF, db).collect()) == {"failing": 7, "working": lines}
+    assert sorted(calls) == ["failing", "failing", "working"]
+    few = Star(star.sales.limit(5), star.customers, star.products)
+    assert dict(suite.run_analysis_suite(few, AS_OF, db).collect()) == {"failing": 7, "working": 5}
+
+
+def test_suite_writes_every_analysis(spark, sf0001):
     star = read_star(spark, sf0001)
-    out = {r.analysis_name: r.row_count for r in suite.run_analysis_suite(star, AS_OF, db).collect()}
+    out = dict(suite.run_analysis_suite(star, AS_OF, _db()).collect())
     assert set(out) == set(suite.suite_analyses(AS_OF))
-    assert out["kpi_measures"] == 7
     assert out["report_customers"] == reports.report_customers(star, AS_OF).count()
-    again = {r.analysis_name: r.row_count for r in suite.run_analysis_suite(star, AS_OF, db).collect()}
-    assert again == out
+
+
+def test_single_loads_replace_their_table_and_keep_rejects(spark, sf0001):
+    db, lines = _db(), read_table(spark, sf0001, "landing_lines")
+    for _ in range(2):
+        loaded = warehouse.load_table(spark, landing.SALES, lines, db)
+        assert _multiset(loaded) == _multiset(landing.load_sales(lines))
+        assert _multiset(spark.table(f"{db}.rejected_fact_sales")) == _multiset(landing.rejected_rows(landing.SALES, lines))
 
 
 def test_jobs_run_end_to_end(spark, sf0001):
@@ -140,8 +171,6 @@ def test_jobs_run_end_to_end(spark, sf0001):
 
 
 def test_integrity_checks_are_recorded_and_enforced(spark, sf0001):
-    import pytest
-
     from starsight.sinks.quality import IntegrityCheckFailed, record_integrity_checks
 
     db = _db()
