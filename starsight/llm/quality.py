@@ -181,7 +181,7 @@ def _sparse(lists: pd.Series) -> Sparse:
 def fit_quality(documents: DataFrame, labels: DataFrame, metadata: Sequence[str] = METADATA, sample: int = FITTED) -> Model | None:
     """A model fitted on about ``sample`` of the labelled documents and as many others.
 
-    ``labels`` has ``doc_id`` and ``good`` (boolean). Returns None if no document has a label.
+    ``labels`` has ``doc_id`` and ``good`` (boolean). Returns None without documents or labels.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     labels = labels.where("doc_id is not null and good is not null").groupBy("doc_id").agg(F.min("good").alias("good"))
@@ -205,6 +205,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, metadata: Sequence[str]
     if drawn.isEmpty():
         return None
     parts = views.groupBy(F.lit(True)).applyInPandas(fit, "part int, values array<double>").collect()
+    if not parts:
+        return None
     words, page, calibrations, together = (np.array(r["values"]) for r in sorted(parts, key=lambda r: r["part"]))
     return Model(words, page, calibrations.reshape(2, 2), together)
 
