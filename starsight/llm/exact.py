@@ -42,6 +42,8 @@ def follow(spark: SparkSession, source: str, state: str, digest=sha256, files_pe
     """
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # Space reserved ahead for every partition's logs would outweigh small states.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     # A stream reads folders, or whatever files a pattern matches; as a pattern, the path may be either.
     arriving = session.readStream.schema(SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(f"{source[:-1]}[{source[-1]}]")

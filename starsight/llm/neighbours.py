@@ -124,21 +124,27 @@ def audited_search(graph: SmallWorld, queries: np.ndarray, cosine: float) -> lis
     return [np.flatnonzero(graph.vectors @ query >= cosine) for query in queries]
 
 
+def _units(vectors: pd.Series) -> np.ndarray:
+    """The vectors as rows of length one."""
+    values = np.stack(vectors)
+    return values / np.linalg.norm(values, axis=1)[:, None]
+
+
 def _graph(frame: pd.DataFrame) -> pd.DataFrame:
     frame = frame.sort_values("node")
-    graph = SmallWorld(np.stack(frame["unit"]))
+    graph = SmallWorld(_units(frame["vector"]))
     out = frame[["label", "size", "shard", "shards"]].head(1)
     return out.assign(graph=[pickle.dumps((frame["node"].to_numpy(), graph), 5)])
 
 
 def embedding_links(vectors: DataFrame, cosine: float = COSINE) -> tuple[DataFrame, DataFrame]:
-    """Links between ``vectors`` (``node, label, unit``) of equal label at ``cosine`` or more.
+    """Links between ``vectors`` (``node, label, vector``) of equal label at ``cosine`` or more.
 
     Returns ``(node, n_links)``, and links ``(a, b)`` that connect all nodes that are connected.
     Each label's vectors are dealt to graphs of bounded size, and each block of vectors
     looks for its neighbours in every graph of its label.
     """
-    vectors = vectors.withColumn("size", F.size("unit"))
+    vectors = vectors.withColumn("size", F.size("vector"))
     shards = vectors.groupBy("label", "size").agg(F.ceil(F.count("*") / SHARD).cast("int").alias("shards"))
     dealt = vectors.join(shards, ["label", "size"]).withColumn("shard", F.pmod(F.xxhash64("node"), F.col("shards")).cast("int"))
     dealt = stored(dealt, "vectors")
@@ -148,7 +154,7 @@ def embedding_links(vectors: DataFrame, cosine: float = COSINE) -> tuple[DataFra
 
     def search(graph: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         members, world = pickle.loads(graph["graph"].iat[0])
-        found = audited_search(world, np.stack(block["unit"]), cosine)
+        found = audited_search(world, _units(block["vector"]), cosine)
         nodes = np.union1d(members, block["node"])
         of_member, of_query = np.searchsorted(nodes, members), np.searchsorted(nodes, block["node"])
         counts, group = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
@@ -182,14 +188,14 @@ def similar_embeddings(embeddings: DataFrame, cosine: float = COSINE) -> DataFra
     values = F.transform("embedding", lambda x: x.cast("double"))
     length = F.sqrt(F.aggregate("values", F.lit(0.0), lambda total, x: total + x * x))
     # A NULL or undefined component makes the length NULL or undefined too.
-    usable = (length > 0) & (length < float("inf")) & ~F.isnan(length) & F.col("label").isNotNull()
+    usable = F.col("length").between(5e-324, 1.8e154) & F.col("label").isNotNull()
     vectors = (
         embeddings.groupBy(F.coalesce("vec_id", F.lit(LAST)).alias("node"))
         .agg(F.min(F.struct("label", values.alias("values"))).alias("one"))
         .select("node", "one.label", "one.values")
-        .withColumn("length", F.when(usable, length))
-        .where("length is not null")
-        .select("node", "label", F.transform("values", lambda x: x / F.col("length")).alias("unit"))
+        .withColumn("length", length)
+        .where(usable)
+        .select("node", "label", F.col("values").alias("vector"))
     )
     counts, links = embedding_links(vectors, cosine)
     found = counts.join(connected_components(links), "node", "left")
