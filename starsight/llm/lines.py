@@ -24,7 +24,6 @@ ROW = {"token": "<u8", "part": "<u4", "doc": "<i8", "line": "<i4", "words": "<i4
 LAST = (1 << 63) - 1
 # Bits that mark which lines' words are needed.
 MARKS = 1 << 22
-BREAK = r"[\x20\x09-\x0D]+"
 
 
 def line_words(texts: pa.Array, rank: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
@@ -74,7 +73,7 @@ def _lines_by_bucket(documents: DataFrame) -> np.ndarray:
     return total
 
 
-def least_overlap(sizes: np.ndarray | Column, similarity: float) -> np.ndarray | Column:
+def least_overlap(sizes: int | np.ndarray | Column, similarity: float) -> int | np.ndarray | Column:
     """Common words that two lines of ``sizes`` words together need for ``similarity`` (a Jaccard index)."""
     needed = sizes * (similarity / (1 + similarity)) - 1e-9
     return F.ceil(needed) if isinstance(sizes, Column) else np.ceil(needed)
@@ -128,7 +127,7 @@ def _prefixes(documents: DataFrame, similarity: float) -> tuple[DataFrame, int]:
     return documents.select("doc_id", "text").mapInArrow(send, "shard long, rows binary"), shards
 
 
-FOUND = "token long, doc long, line int, words int, bits long, copy boolean, near_doc long, near_line int, distance double"
+FOUND = "token long, place int, doc long, line int, words int, bits long, copy boolean, near_doc long, near_line int, distance double"
 
 
 def nearest_earlier(rows: dict[str, np.ndarray], similarity: float) -> pd.DataFrame:
@@ -149,7 +148,7 @@ def nearest_earlier(rows: dict[str, np.ndarray], similarity: float) -> pd.DataFr
     new[1:] = np.any([np.diff(rows[k]) != 0 for k in ("group", "words", "bits", "set")], axis=0)
     first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
     later = (rows["doc"] != rows["doc"][first]) | (rows["line"] != rows["line"][first])
-    copies = pd.DataFrame({k: rows[k][later & (rows["place"] == 0)] for k in ("doc", "line")}).assign(token=0, words=0, bits=0, copy=True)
+    copies = pd.DataFrame({k: rows[k][later & (rows["place"] == 0)] for k in ("doc", "line")}).assign(token=0, place=0, words=0, bits=0, copy=True)
 
     rows = {k: v[new] for k, v in rows.items()}
     order = np.lexsort([rows[k] for k in ("line", "doc", "group")])
@@ -170,7 +169,7 @@ def nearest_earlier(rows: dict[str, np.ndarray], similarity: float) -> pd.DataFr
         closer = away < distance[b]
         distance[b[closer]], near[b[closer]] = away[closer], a[closer]
     has = near >= 0
-    found = pd.DataFrame({"token": rows["token"][order].view(np.int64), "doc": doc, "line": line, "words": words, "bits": bits.view(np.int64), "copy": False})
+    found = pd.DataFrame({"token": rows["token"][order].view(np.int64), "place": place, "doc": doc, "line": line, "words": words, "bits": bits.view(np.int64), "copy": False})
     found["near_doc"] = pd.array(np.where(has, doc[near], 0), "Int64").copy()
     found["near_line"] = pd.array(np.where(has, line[near], 0), "Int32").copy()
     found["distance"] = distance
@@ -194,11 +193,18 @@ def _read(documents: DataFrame, lines: DataFrame) -> DataFrame:
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The lines of those ``pairs`` (``doc, line, near_doc, near_line``) whose words are similar enough."""
     near = texts.select(F.col("doc").alias("near_doc"), F.col("line").alias("near_line"), F.col("text").alias("near_text"))
+
+    @F.pandas_udf("boolean")
+    def similar(lines: pd.Series, others: pd.Series) -> pd.Series:
+        out = []
+        for line, other in zip(lines, others):
+            # Bytes are split at ASCII white space alone.
+            words, near_words = set(line.encode().split()), set(other.encode().split())
+            out.append(len(words & near_words) >= least_overlap(len(words) + len(near_words), similarity))
+        return pd.Series(out, dtype=bool)
+
     both = pairs.join(texts, ["doc", "line"]).join(near, ["near_doc", "near_line"])
-    words, near_words = (F.array_distinct(F.array_remove(F.split(text, BREAK), "")) for text in ("text", "near_text"))
-    both = both.select("doc", "line", words.alias("words"), near_words.alias("near_words"))
-    common = F.size(F.array_intersect("words", "near_words"))
-    return both.where(common >= least_overlap(F.size("words") + F.size("near_words"), similarity)).select("doc", "line").distinct()
+    return both.where(similar("text", "near_text")).select("doc", "line").distinct()
 
 
 def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -232,19 +238,22 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     lines = stored(
         found.where("not copy")
         .groupBy("doc", "line", "words", "bits")
-        .agg(F.min(F.when(F.col("near_doc").isNotNull(), F.struct("distance", "near_doc", "near_line"))).alias("near"), F.sort_array(F.collect_set("token")).alias("tokens"))
+        .agg(F.min(F.when(F.col("near_doc").isNotNull(), F.struct("distance", "near_doc", "near_line"))).alias("near"), F.sort_array(F.collect_set(F.struct("token", "place"))).alias("prefix"))
         .join(copies, ["doc", "line"], "left_anti"),
         "suspects",
     )
     texts = stored(_read(documents, lines), "texts")
     closest = lines.where("near is not null").select("doc", "line", "near.near_doc", "near.near_line")
     similar = stored(_similar(closest, texts, similarity), "similar")
-    open_lines = lines.join(similar, ["doc", "line"], "left_anti").select("doc", "line", "words", "bits", "tokens", F.explode("tokens").alias("token"))
-    others = lines.select(*(F.col(c).alias(f"near_{c}") for c in ("doc", "line", "words", "bits", "tokens")), F.explode("tokens").alias("token"))
+    prefixed = lines.select("doc", "line", "words", "bits", F.col("prefix.token").alias("tokens"), F.inline("prefix"))
+    open_lines = prefixed.join(similar, ["doc", "line"], "left_anti")
+    others = prefixed.select("token", *(F.col(c).alias(f"near_{c}") for c in prefixed.columns if c != "token"))
     sizes = F.col("words") + F.col("near_words")
+    possible = F.least(F.col("words") - F.col("place"), F.col("near_words") - F.col("near_place"))
     rest = (
         open_lines.join(others, "token")
         .where(F.struct("near_doc", "near_line") < F.struct("doc", "line"))
+        .where(possible >= least_overlap(sizes, similarity))
         .where(F.bit_count(F.col("bits").bitwiseXOR(F.col("near_bits"))) <= sizes - 2 * least_overlap(sizes, similarity))
         .where(F.array_min(F.array_intersect("tokens", "near_tokens")) == F.col("token"))
         .select("doc", "line", "near_doc", "near_line")
