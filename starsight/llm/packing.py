@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from bisect import bisect_left, insort
@@ -30,17 +31,27 @@ INSIDE_RUN = re.compile(r"\s \s|\s \Z")
 REMEMBERED = 500_000
 
 
+def added_tokens_file(ranks: str) -> str:
+    return os.path.splitext(ranks)[0] + ".json"
+
+
 class ByteEncoder(dict):
     """Token ids as packed little-endian 32-bit integers; remembers those of each word after a space.
 
-    The file holds a byte-level BPE vocabulary as ranks. The strings of special tokens
-    in a text are ordinary text.
+    The file holds a byte-level BPE vocabulary as ranks. The ``.json`` file of the same name
+    beside it lists added tokens: where a text holds one, that is a token of its own, and
+    the text before and after is encoded separately.
     """
 
     def __init__(self, path: str) -> None:
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        with open(added_tokens_file(path), encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        self.added = {token: np.array([number], "<u4").tobytes() for token, number in added.items()}
+        # Of two that start at one place, the longer counts; without any, nothing matches.
+        self.any_added = re.compile("(" + ("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)") + ")")
 
     def packed(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
@@ -52,6 +63,12 @@ class ByteEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        # Added tokens stand at the odd places.
+        parts = self.any_added.split(text)
+        return b"".join(self.added[part] if i % 2 else self.between(part) for i, part in enumerate(parts))
+
+    def between(self, text: str) -> bytes:
+        """The ids of a text without added tokens."""
         first, *words = text.split(" ")
         if not words or INSIDE_RUN.search(text):
             return self.packed(text)
@@ -72,13 +89,15 @@ def document_pieces(documents: DataFrame, ranks: str, capacity: int = CAPACITY,
 
     Each document's ids are followed by ``end``. Only a longer document is cut, into full
     pieces after a first one that takes the odd tokens. A NULL text counts as empty: its
-    one token is ``end``. ``ranks`` is the path of the vocabulary. Returns ``(doc_id, piece,
+    one token is ``end``. ``ranks`` is the path of the vocabulary; see :class:`ByteEncoder`. Returns ``(doc_id, piece,
     start, length, ids_crc32, task, place)``; ``place`` numbers a task's pieces of one length.
     """
     spark = documents.sparkSession
     name = os.path.basename(ranks)
-    if name not in {os.path.basename(f) for f in spark.sparkContext.listFiles}:
-        spark.sparkContext.addFile(ranks)
+    sent = {os.path.basename(f) for f in spark.sparkContext.listFiles}
+    for path in (ranks, added_tokens_file(ranks)):
+        if os.path.basename(path) not in sent:
+            spark.sparkContext.addFile(path)
     last = int(end).to_bytes(4, "little")
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

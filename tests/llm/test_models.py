@@ -75,10 +75,10 @@ def test_pieces_equal_the_library(spark):
 
 def test_packing_is_gapless_and_whole(spark):
     random.seed(5)
-    rows = TEXTS + [(i, " ".join(random.choices(["one", "two", "three"], k=random.randint(0, 900)))) for i in range(10, 90)]
+    added = [(6, "a <|endoftext|> b"), (7, "x\n <|endoftext|><|endoftext|>  y <|endoftext|"), (8, "one <|endoftext|>\n" * 500)]
+    rows = TEXTS + added + [(i, " ".join(random.choices(["one", "two", "three"], k=random.randint(0, 900)))) for i in range(10, 90)]
     out = packing.packed_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), vocabulary("byte_bpe_50k.tiktoken")).toPandas()
     encoder = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
-    encoder.encode_special_tokens = True
     ids = {i: [*encoder.encode(t or "", add_special_tokens=False).ids, 2] for i, t in rows if i is not None}
     for r in out[out.doc_id.notna()].itertuples():
         assert r.ids_crc32 == zlib.crc32(np.array(ids[r.doc_id][r.start : r.start + r.length], "<u4").tobytes())
