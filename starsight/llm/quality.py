@@ -22,8 +22,8 @@ ROUNDS = 3
 # How sure a model must be of a document before the other learns from it.
 CONFIDENT = 0.95
 KEPT = 0.5
-# Standard errors that a feature's shares among good and bad rows must lie apart to be used.
-CLEAR = 4.0
+# Evidence (a likelihood ratio statistic) at which a feature counts half; chance alone seldom gives as much.
+CLEAR = 12.0
 
 BYTES = np.arange(256)
 LETTER = (BYTES >= 128) | np.isin(BYTES, list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
@@ -90,29 +90,42 @@ def chance(score: np.ndarray) -> np.ndarray:
 
 
 def telling(rows: Sparse, good: np.ndarray) -> np.ndarray:
-    """Which features are clearly more frequent among the good rows than among the others, or less."""
-    share = [(np.bincount(rows.feature, side[rows.row], FEATURES) + 0.5) / (side.sum() + 1) for side in (good, 1 - good)]
-    spread = sum(p * (1 - p) / (n + 1) for p, n in zip(share, (good.sum(), (1 - good).sum())))
-    return np.abs(share[0] - share[1]) > CLEAR * np.sqrt(spread)
+    """How far to trust each feature to tell good rows from the others, from 0 to 1.
+
+    The likelihood ratio behind it holds for rare features too: a few rows are enough if all are of one kind.
+    """
+    sizes = np.array([[good.sum()], [(1 - good).sum()]])
+    having = np.stack([np.bincount(rows.feature, side[rows.row], FEATURES) for side in (good, 1 - good)])
+    share = having.sum(axis=0) / max(len(good), 1)
+    evidence = np.zeros(FEATURES)
+    for seen, expected in ((having, sizes * share), (sizes - having, sizes * (1 - share))):
+        evidence += 2 * (seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9))).sum(axis=0)
+    power = np.maximum(evidence, 0) ** 4
+    return power / (power + CLEAR**4)
 
 
 def fitted(rows: Sparse, good: np.ndarray, penalty: float = 1e-4, steps: int = 150) -> np.ndarray:
-    """Weights of a logistic regression of ``good`` on the telling features of ``rows``; the last weight is the constant."""
-    clear = telling(rows, good)
-    used, number = np.flatnonzero(clear), np.cumsum(clear) - 1
-    kept = clear[rows.feature]
-    row, feature = rows.row[kept], number[rows.feature[kept]]
+    """Weights of a logistic regression of ``good`` on the features of ``rows``; the last weight is the constant.
+
+    The less a feature is to be trusted, the more its weight is penalized. Where that leaves no weight to speak of,
+    because the feature is as frequent among good rows as among others, it is not computed.
+    """
+    trust = telling(rows, good)
+    some = trust > 1e-3
+    used, number = np.flatnonzero(some), np.cumsum(some) - 1
+    kept = some[rows.feature]
+    row, feature, trust = rows.row[kept], number[rows.feature[kept]], np.append(trust[used], 1)
     weights = np.zeros(len(used) + 1)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        error = chance(np.bincount(row, weights[feature], rows.rows) + weights[-1]) - good
-        slope = np.bincount(feature, error[row], len(weights)) / max(len(good), 1) + penalty * weights
+        error = chance(np.bincount(row, (weights * trust)[feature], rows.rows) + weights[-1]) - good
+        slope = trust * np.bincount(feature, error[row], len(weights)) / max(len(good), 1) + penalty * weights
         slope[-1] = error.mean() if len(good) else 0
         mean += 0.1 * (slope - mean)
         square += 0.01 * (slope**2 - square)
         weights -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     out = np.zeros(FEATURES + 1)
-    out[used], out[-1] = weights[:-1], weights[-1]
+    out[used], out[-1] = (weights * trust)[:-1], weights[-1]
     return out
 
 
@@ -170,6 +183,25 @@ def co_trained(words: Sparse, page: Sparse, good: np.ndarray, rounds: int = ROUN
     return model._replace(together=combined(np.column_stack(scores), known))
 
 
+class Judge(NamedTuple):
+    """One model for each flaw, which tells the documents that have it from clean ones."""
+
+    models: list[Model]
+
+    def scores(self, words: Sparse, page: Sparse) -> list[np.ndarray]:
+        """Log-odds of having none of the flaws: by the words, by the page, and by both."""
+        each = [model.scores(words, page) for model in self.models]
+        return [-np.logaddexp.reduce([-score for score in scores]) for scores in zip(*each)]
+
+
+def judge(words: Sparse, page: Sparse, good: np.ndarray, toxic: np.ndarray) -> Judge:
+    """Learn low quality and toxicity apart, each against clean documents; ``good`` is as in :func:`co_trained`."""
+    low = (good == 0) & ~toxic
+    flaws = [flaw for flaw in (low, (good == 0) & toxic) if flaw.any()] or [low]
+    uses = [flaw | (good != 0) for flaw in flaws]
+    return Judge([co_trained(words.chosen(use), page.chosen(use), good[use]) for use in uses])
+
+
 def _flat(rows: Sparse) -> pa.Array:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(np.bincount(rows.row, minlength=rows.rows))]).astype(np.int32), rows.feature[np.argsort(rows.row, kind="stable")])
 
@@ -178,13 +210,15 @@ def _sparse(lists: pd.Series) -> Sparse:
     return Sparse(np.repeat(np.arange(len(lists)), lists.map(len)), np.concatenate([*lists, []]).astype(np.int64), len(lists))
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, metadata: Sequence[str] = METADATA, sample: int = FITTED) -> Model | None:
-    """A model fitted on about ``sample`` of the labelled documents and as many others.
+def fit_quality(documents: DataFrame, labels: DataFrame, metadata: Sequence[str] = METADATA, sample: int = FITTED) -> Judge | None:
+    """Models fitted on about ``sample`` of the labelled documents and as many others.
 
-    ``labels`` has ``doc_id`` and ``good`` (boolean). Returns None without documents or labels.
+    ``labels`` has ``doc_id`` and ``good`` (boolean), and may have ``toxic`` (boolean), which tells
+    toxic documents from those that are not good for another reason. Returns None without documents or labels.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    labels = labels.where("doc_id is not null and good is not null").groupBy("doc_id").agg(F.min("good").alias("good"))
+    toxic = F.col("toxic") if "toxic" in labels.columns else F.lit(False)
+    labels = labels.where("doc_id is not null and good is not null").groupBy("doc_id").agg(F.min("good").alias("good"), F.max(toxic).alias("toxic"))
     drawn = labels.where(place < sample / max(labels.count(), 1))
     others = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) < int(min(1, sample / max(documents.count(), 1)) * (1 << 30))
     # The labels drawn have a fixed bound.
@@ -192,26 +226,28 @@ def fit_quality(documents: DataFrame, labels: DataFrame, metadata: Sequence[str]
 
     def view(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, page = both_views(batch.column(1), batch.columns[2:-1])
-            yield pa.record_batch([batch.column(0), batch.column(batch.num_columns - 1), _flat(words), _flat(page)], names=["doc_id", "good", "words", "page"])
+            words, page = both_views(batch.column(1), batch.columns[2:-2])
+            yield pa.record_batch([batch.column(0), *batch.columns[-2:], _flat(words), _flat(page)], names=["doc_id", "good", "toxic", "words", "page"])
 
     def fit(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("doc_id", ignore_index=True)
         good = frame["good"].astype("float64").to_numpy()
-        model = co_trained(_sparse(frame["words"]), _sparse(frame["page"]), good)
-        return pd.DataFrame({"part": range(4), "values": [np.ravel(part) for part in model]})
+        toxic = frame["toxic"].eq(True).to_numpy(bool)
+        parts = [np.ravel(part) for model in judge(_sparse(frame["words"]), _sparse(frame["page"]), good, toxic).models for part in model]
+        return pd.DataFrame({"part": range(len(parts)), "values": parts})
 
-    views = chosen.mapInArrow(view, "doc_id long, good boolean, words array<long>, page array<long>")
+    views = chosen.mapInArrow(view, "doc_id long, good boolean, toxic boolean, words array<long>, page array<long>")
     if drawn.isEmpty():
         return None
     parts = views.groupBy(F.lit(True)).applyInPandas(fit, "part int, values array<double>").collect()
     if not parts:
         return None
-    words, page, calibrations, together = (np.array(r["values"]) for r in sorted(parts, key=lambda r: r["part"]))
-    return Model(words, page, calibrations.reshape(2, 2), together)
+    values = [np.array(r["values"]) for r in sorted(parts, key=lambda r: r["part"])]
+    each = zip(*(values[i::4] for i in range(4)))
+    return Judge([Model(words, page, calibrations.reshape(2, 2), together) for words, page, calibrations, together in each])
 
 
-def quality(model: Model | None, spark: SparkSession, metadata: Sequence[str] = METADATA) -> Column:
+def quality(model: Judge | None, spark: SparkSession, metadata: Sequence[str] = METADATA) -> Column:
     """``struct(score, words_score, page_score)``: the chance that a document is good, by both views and by each."""
     sent = spark.sparkContext.broadcast(model)
 
@@ -228,8 +264,9 @@ def quality(model: Model | None, spark: SparkSession, metadata: Sequence[str] =
 
 
 def good_labels(labels: DataFrame) -> DataFrame:
-    """Documents labelled as of good quality and not toxic, against those that lack either."""
-    return labels.select("doc_id", ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"))
+    """Documents labelled as of good quality and not toxic, against those that lack either; and which are toxic."""
+    toxic = F.coalesce("toxic", F.lit(0)) != 0
+    return labels.select("doc_id", ((F.col("quality") == 1) & ~toxic).alias("good"), toxic.alias("toxic"))
 
 
 def scored_documents(documents: DataFrame, labels: DataFrame, metadata: Sequence[str] = METADATA) -> DataFrame:

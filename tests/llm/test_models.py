@@ -30,6 +30,24 @@ def test_quality_learns_from_both_views(spark, sf001):
     assert kept[1] > 0.85 and kept[0] < 0.2
 
 
+def test_quality_catches_rare_toxic_words_of_every_language(spark):
+    # Made-up words: each language has five toxic ones, and few labelled documents hold any one of them.
+    random.seed(7)
+    documents, labels = [], []
+    for i in range(4000):
+        lang, toxic, low = "abcd"[i % 4], i % 100 < 8, 8 <= i % 100 < 22
+        words = [f"{lang}{random.randrange(300)}" for _ in range(40)]
+        words += [f"toxic{lang}{i // 100 % 5}"] * toxic + [f"junk{i % 3}"] * low
+        documents.append((i, " ".join(words), "s", lang, 200))
+        labels.append((i, int(not low), int(toxic)))
+    documents = spark.createDataFrame(documents, "doc_id long, text string, source string, lang string, n_chars long")
+    labels = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    known = F.floor(F.col("doc_id") / 500) % 2 == 0
+    scored = quality.scored_documents(documents, quality.good_labels(labels.where(known))).join(labels.where(~known), "doc_id").join(documents, "doc_id")
+    kept = {(r.toxic, r.lang): r.kept for r in scored.where("quality = 1").groupBy("toxic", "lang").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert min(kept[0, lang] for lang in "abcd") > 0.95 and max(kept[1, lang] for lang in "abcd") < 0.2, kept
+
+
 def test_quality_without_labels_or_documents(spark):
     odd = spark.createDataFrame([(1, None, None, None, None), (1, "a", "s", "en", -5), (None, "", "s", None, 0)], "doc_id long, text string, source string, lang string, n_chars long")
     none = spark.createDataFrame([], "doc_id long, good boolean")
