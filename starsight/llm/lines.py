@@ -20,8 +20,11 @@ TOKEN, BUCKET, RANK = 42, 17, 6
 # Rows of one word beyond which its lines are dealt to several groups, and rows sent along at a time.
 LARGE_GROUP, SENT = 8_000, 400_000
 # What each line sends to the group of every word in its prefix.
-ROW = {"token": "<u8", "part": "<u4", "doc": "<i8", "line": "<i4", "words": "<i4", "place": "<i4", "bits": "<u8", "set": "<u4"}
+ROW = {"token": "<u8", "part": "<u4", "doc": "<i8", "text_hash": "<i8", "line": "<i4", "words": "<i4", "place": "<i4", "bits": "<u8", "set": "<u4"}
 LAST = (1 << 63) - 1
+# What a line is known by: ids may be NULL or shared by different texts.
+KEY = ["doc", "text_hash", "line"]
+NEAR = [f"near_{k}" for k in KEY]
 # Bits that mark which lines' words are needed.
 MARKS = 1 << 22
 
@@ -88,7 +91,7 @@ def _prefixes(documents: DataFrame, similarity: float) -> tuple[DataFrame, int]:
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(partitions, int(lines.sum() * (1 - similarity)) // 1_000_000)
 
-    def rows_of(docs: np.ndarray, text: np.ndarray, line: np.ndarray, start: np.ndarray, token: np.ndarray) -> dict[str, np.ndarray]:
+    def rows_of(docs: np.ndarray, hashes: np.ndarray, text: np.ndarray, line: np.ndarray, start: np.ndarray, token: np.ndarray) -> dict[str, np.ndarray]:
         words = np.diff(start, append=len(token))
         bits = np.bitwise_xor.reduceat(WORD(1) << (token & WORD(63)), start)
         whole = np.add.reduceat(mix(token), start)
@@ -96,11 +99,11 @@ def _prefixes(documents: DataFrame, similarity: float) -> tuple[DataFrame, int]:
         # Similar lines share a word among the rarest of each; what is left after these is too few.
         chosen = place <= np.repeat(words - np.ceil(similarity * words - 1e-9).astype(np.int64), words)
         of = np.repeat(np.arange(len(start)), words)[chosen]
-        token, doc = token[chosen], docs[text][of]
+        token, doc, text_hash = token[chosen], docs[text][of], hashes[text][of]
         parts = groups[(token & WORD((1 << TOKEN) - 1)) >> WORD(TOKEN - BUCKET)]
         # Part 0 is a word's only one; a frequent word's parts count from 1.
-        part = np.where(parts > 1, mix(doc.astype(WORD) * WORD(31) + line[of].astype(WORD)) % parts + WORD(1), 0)
-        found = {"token": token, "part": part, "doc": doc, "line": line[of], "words": words[of], "place": place[chosen], "bits": bits[of], "set": whole[of] >> WORD(32)}
+        part = np.where(parts > 1, mix((doc ^ text_hash).astype(WORD) * WORD(31) + line[of].astype(WORD)) % parts + WORD(1), 0)
+        found = {"token": token, "part": part, "doc": doc, "text_hash": text_hash, "line": line[of], "words": words[of], "place": place[chosen], "bits": bits[of], "set": whole[of] >> WORD(32)}
         return {k: found[k].astype(kind) for k, kind in ROW.items()}
 
     def packed(parts: list[dict[str, np.ndarray]]) -> pa.RecordBatch:
@@ -115,8 +118,9 @@ def _prefixes(documents: DataFrame, similarity: float) -> tuple[DataFrame, int]:
         waiting, size = [], 0
         for batch in batches:
             docs = batch.column(0).fill_null(LAST).to_numpy(zero_copy_only=False)
-            for found in line_words(batch.column(1), rank):
-                waiting.append(rows_of(docs, *found))
+            hashes = batch.column(1).to_numpy()
+            for found in line_words(batch.column(2), rank):
+                waiting.append(rows_of(docs, hashes, *found))
                 size += len(waiting[-1]["doc"])
                 if size > SENT:
                     yield packed(waiting)
@@ -124,10 +128,10 @@ def _prefixes(documents: DataFrame, similarity: float) -> tuple[DataFrame, int]:
         if size:
             yield packed(waiting)
 
-    return documents.select("doc_id", "text").mapInArrow(send, "shard long, rows binary"), shards
+    return documents.select("doc_id", F.xxhash64("text"), "text").mapInArrow(send, "shard long, rows binary"), shards
 
 
-FOUND = "token long, place int, doc long, line int, words int, bits long, copy boolean, near_doc long, near_line int, distance double"
+FOUND = "token long, place int, doc long, text_hash long, line int, words int, bits long, copy boolean, near_doc long, near_text_hash long, near_line int, distance double"
 
 
 def nearest_earlier(rows: dict[str, np.ndarray], similarity: float) -> pd.DataFrame:
@@ -142,17 +146,17 @@ def nearest_earlier(rows: dict[str, np.ndarray], similarity: float) -> pd.DataFr
     ordered = np.sort(group)
     shared = (rows["part"] > 0) | np.isin(group, ordered[1:][ordered[1:] == ordered[:-1]])
     rows = {k: v[shared] for k, v in (rows | {"group": group}).items()}
-    order = np.lexsort([rows[k] for k in ("line", "doc", "set", "bits", "words", "group")])
+    order = np.lexsort([rows[k] for k in ("line", "text_hash", "doc", "set", "bits", "words", "group")])
     rows = {k: v[order] for k, v in rows.items()}
     new = np.ones(len(order), bool)
     new[1:] = np.any([np.diff(rows[k]) != 0 for k in ("group", "words", "bits", "set")], axis=0)
     first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-    later = (rows["doc"] != rows["doc"][first]) | (rows["line"] != rows["line"][first])
-    copies = pd.DataFrame({k: rows[k][later & (rows["place"] == 0)] for k in ("doc", "line")}).assign(token=0, place=0, words=0, bits=0, copy=True)
+    later = np.any([rows[k] != rows[k][first] for k in KEY], axis=0)
+    copies = pd.DataFrame({k: rows[k][later & (rows["place"] == 0)] for k in KEY}).assign(token=0, place=0, words=0, bits=0, copy=True)
 
     rows = {k: v[new] for k, v in rows.items()}
-    order = np.lexsort([rows[k] for k in ("line", "doc", "group")])
-    group, doc, line, words, place, bits = (rows[k][order] for k in ("group", "doc", "line", "words", "place", "bits"))
+    order = np.lexsort([rows[k] for k in ("line", "text_hash", "doc", "group")])
+    group, doc, text_hash, line, words, place, bits = (rows[k][order] for k in ("group", *KEY, "words", "place", "bits"))
     distance, near, linked = np.full(len(order), np.inf), np.full(len(order), -1), rows["part"][order] > 0
     i, step = np.arange(len(order)), 0
     while len(i):
@@ -169,30 +173,31 @@ def nearest_earlier(rows: dict[str, np.ndarray], similarity: float) -> pd.DataFr
         closer = away < distance[b]
         distance[b[closer]], near[b[closer]] = away[closer], a[closer]
     has = near >= 0
-    found = pd.DataFrame({"token": rows["token"][order].view(np.int64), "place": place, "doc": doc, "line": line, "words": words, "bits": bits.view(np.int64), "copy": False})
+    found = pd.DataFrame({"token": rows["token"][order].view(np.int64), "place": place, "doc": doc, "text_hash": text_hash, "line": line, "words": words, "bits": bits.view(np.int64), "copy": False})
     found["near_doc"] = pd.array(np.where(has, doc[near], 0), "Int64").copy()
+    found["near_text_hash"] = pd.array(np.where(has, text_hash[near], 0), "Int64").copy()
     found["near_line"] = pd.array(np.where(has, line[near], 0), "Int32").copy()
     found["distance"] = distance
-    found.loc[~has, ["near_doc", "near_line"]] = pd.NA
+    found.loc[~has, NEAR] = pd.NA
     return pd.concat([found[linked], copies]).reindex(columns=[c.split()[0] for c in FOUND.split(", ")])
 
 
 def _read(documents: DataFrame, lines: DataFrame) -> DataFrame:
-    """``lines`` (``doc, line``) with their text.
+    """``lines`` (``doc, text_hash, line``) with their text.
 
     A bitmap of fixed size tells most other lines apart before anything is shuffled.
     """
-    place = F.pmod(F.xxhash64("doc", "line"), F.lit(MARKS))
+    place = F.pmod(F.xxhash64(*KEY), F.lit(MARKS))
     word, bit = (place / 64).cast("int").alias("word"), F.expr("shiftleft(1L, int(place % 64))")
     marks = lines.select(place.alias("place")).groupBy((F.col("place") / 64).cast("int").alias("word")).agg(F.bit_or(bit).alias("marks"))
-    every = documents.select(F.coalesce("doc_id", F.lit(LAST)).alias("doc"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    every = documents.select(F.coalesce("doc_id", F.lit(LAST)).alias("doc"), F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
     marked = every.withColumn("place", place).withColumn("word", word).join(F.broadcast(marks), "word").where(F.col("marks").bitwiseAND(bit) != 0)
-    return marked.select("doc", "line", "text").join(lines.select("doc", "line"), ["doc", "line"], "left_semi")
+    return marked.select(*KEY, "text").join(lines.select(*KEY), KEY, "left_semi")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The lines of those ``pairs`` (``doc, line, near_doc, near_line``) whose words are similar enough."""
-    near = texts.select(F.col("doc").alias("near_doc"), F.col("line").alias("near_line"), F.col("text").alias("near_text"))
+    """The lines of those ``pairs`` (``KEY`` and ``NEAR``) whose words are similar enough."""
+    near = texts.select(*(F.col(k).alias(near) for k, near in zip(KEY, NEAR)), F.col("text").alias("near_text"))
 
     @F.pandas_udf("boolean")
     def similar(lines: pd.Series, others: pd.Series) -> pd.Series:
@@ -203,15 +208,15 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
             out.append(len(words & near_words) >= least_overlap(len(words) + len(near_words), similarity))
         return pd.Series(out, dtype=bool)
 
-    both = pairs.join(texts, ["doc", "line"]).join(near, ["near_doc", "near_line"])
-    return both.where(similar("text", "near_text")).select("doc", "line").distinct()
+    both = pairs.join(texts, KEY).join(near, NEAR)
+    return both.where(similar("text", "near_text")).select(*KEY).distinct()
 
 
 def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``(doc, line)`` of every line whose words are similar to those of an earlier line.
+    """``(doc, text_hash, line)`` of every line whose words are similar to those of an earlier line.
 
     A line is a set of words between ASCII white space; similarity is the sets' Jaccard
-    index, and "earlier" goes by ``doc_id``, then by place in the text. Every line of the
+    index, and "earlier" goes by ``doc_id``, then by a hash of the text, then by place in it. Every line of the
     input counts as an earlier one, even if it is itself removed. Lines without a word
     match nothing. A NULL ``doc_id`` comes last, as the number ``LAST``.
 
@@ -233,30 +238,30 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
         return nearest_earlier({k: np.concatenate(v) for k, v in parts.items()}, similarity)
 
     found = stored(prefixes.groupBy("shard").applyInPandas(search, FOUND), "lines")
-    copies = found.where("copy").select("doc", "line").distinct()
+    copies = found.where("copy").select(*KEY).distinct()
     # A line's first row has all it needs; its words in common with others are gathered beside it.
     lines = stored(
         found.where("not copy")
-        .groupBy("doc", "line", "words", "bits")
-        .agg(F.min(F.when(F.col("near_doc").isNotNull(), F.struct("distance", "near_doc", "near_line"))).alias("near"), F.sort_array(F.collect_set(F.struct("token", "place"))).alias("prefix"))
-        .join(copies, ["doc", "line"], "left_anti"),
+        .groupBy(*KEY, "words", "bits")
+        .agg(F.min(F.when(F.col("near_doc").isNotNull(), F.struct("distance", *NEAR))).alias("near"), F.sort_array(F.collect_set(F.struct("token", "place"))).alias("prefix"))
+        .join(copies, KEY, "left_anti"),
         "suspects",
     )
     texts = stored(_read(documents, lines), "texts")
-    closest = lines.where("near is not null").select("doc", "line", "near.near_doc", "near.near_line")
+    closest = lines.where("near is not null").select(*KEY, *(f"near.{k}" for k in NEAR))
     similar = stored(_similar(closest, texts, similarity), "similar")
-    prefixed = lines.select("doc", "line", "words", "bits", F.col("prefix.token").alias("tokens"), F.inline("prefix"))
-    open_lines = prefixed.join(similar, ["doc", "line"], "left_anti")
+    prefixed = lines.select(*KEY, "words", "bits", F.col("prefix.token").alias("tokens"), F.inline("prefix"))
+    open_lines = prefixed.join(similar, KEY, "left_anti")
     others = prefixed.select("token", *(F.col(c).alias(f"near_{c}") for c in prefixed.columns if c != "token"))
     sizes = F.col("words") + F.col("near_words")
     possible = F.least(F.col("words") - F.col("place"), F.col("near_words") - F.col("near_place"))
     rest = (
         open_lines.join(others, "token")
-        .where(F.struct("near_doc", "near_line") < F.struct("doc", "line"))
+        .where(F.struct(*NEAR) < F.struct(*KEY))
         .where(possible >= least_overlap(sizes, similarity))
         .where(F.bit_count(F.col("bits").bitwiseXOR(F.col("near_bits"))) <= sizes - 2 * least_overlap(sizes, similarity))
         .where(F.array_min(F.array_intersect("tokens", "near_tokens")) == F.col("token"))
-        .select("doc", "line", "near_doc", "near_line")
+        .select(*KEY, *NEAR)
     )
     return copies.unionByName(similar).unionByName(_similar(rest, texts, similarity))
 
@@ -265,13 +270,14 @@ def without_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY)
     """``documents`` without the lines that :func:`repeated_lines` finds; all columns stay.
 
     A document that loses every line keeps its row with an empty text. Texts without a
-    repeated line, NULL among them, stay as they are. Rows with the same ``doc_id`` count
-    as one document delivered again: they lose the same lines. No documents give no rows.
+    repeated line, NULL among them, stay as they are. Rows with the same ``doc_id`` and
+    text count as one document delivered again: they lose the same lines. No documents give no rows.
     """
-    gone = repeated_lines(documents, similarity).groupBy("doc").agg(F.collect_set("line").alias("__gone")).withColumnRenamed("doc", "__doc")
+    gone = repeated_lines(documents, similarity).groupBy(F.col("doc").alias("__doc"), F.col("text_hash").alias("__text_hash")).agg(F.collect_set("line").alias("__gone"))
     kept = F.filter(F.split("text", "\n"), lambda _, n: ~F.array_contains("__gone", n))
     text = F.when(F.col("__gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    joined = documents.join(gone, F.coalesce("doc_id", F.lit(LAST)) == F.col("__doc"), "left")
+    same = (F.coalesce("doc_id", F.lit(LAST)) == F.col("__doc")) & (F.xxhash64("text") == F.col("__text_hash"))
+    joined = documents.join(gone, same, "left")
     return joined.withColumn("text", text).select(*documents.columns)
 
 

@@ -52,7 +52,7 @@ def test_lines_equal_brute_force(spark, lined, monkeypatch, large):
                 expected.add((doc, n))
             seen += [found] if found else []
     assert expected
-    got = [tuple(r) for r in lines.repeated_lines(frame(spark, lined)).collect()]
+    got = [tuple(r) for r in lines.repeated_lines(frame(spark, lined)).select("doc", "line").collect()]
     assert len(got) == len(set(got)) and set(got) == expected
 
 
@@ -65,6 +65,17 @@ def test_lines_keep_rows_and_columns(spark):
     assert lines.without_repeated_lines(frame(spark, rows).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("shared", [None, 7])
+def test_lines_of_different_texts_under_one_id(spark, shared):
+    clean = [(shared, "nothing like it\nmore"), (shared, "another clean line\nrest")]
+    near = [(shared, "a b c d e f g h i j\nx1"), (shared, "a b c d e f g h i k\nx2")]
+    out = lines.without_repeated_lines(frame(spark, [(1, "one two three\nfour"), (shared, "three two one\nfive"), *clean, *near]))
+    got = Counter((r.doc_id, r.text) for r in out.collect())
+    same = Counter([(1, "one two three\nfour"), (shared, "five"), *clean])
+    # Of two similar lines, the first stays.
+    assert got in (same + Counter([near[0], (shared, "x2")]), same + Counter([near[1], (shared, "x1")]))
+
+
 @pytest.fixture(scope="module")
 def passages():
     random.seed(2)
