@@ -18,8 +18,8 @@ COSINE = 0.93
 SHARD = 8192
 # Links of a node on the upper layers (twice as many on the lowest), and the beam with which it is placed.
 LINKS, BEAM = 12, 40
-# Queries that an audit repeats by brute force, and the share of their links that must have been found.
-AUDITED, RECALL = 64, 0.99
+# Neighbourhoods that an audit looks at, and the share of a query's links that must be found on average.
+AUDITED, RECALL = 300, 0.99
 LAST = (1 << 63) - 1
 
 
@@ -112,13 +112,27 @@ class SmallWorld:
         return np.concatenate(found)
 
 
+def _linked(graph: SmallWorld, queries: np.ndarray, cosine: float) -> dict[int, tuple[int, int]]:
+    """Queries with links to other vectors and their number of hits, by brute force: one of each neighbourhood, so that a large one hides no others."""
+    own, found = np.array_equal(graph.vectors, queries), {}
+    order = np.random.default_rng(2).permutation(len(queries))
+    for at in range(0, len(order), 1024):
+        some = order[at : at + 1024]
+        near = queries[some] @ graph.vectors.T >= cosine
+        hits = near.sum(axis=1)
+        for i in np.flatnonzero(hits > own):
+            found.setdefault(int(near[i].argmax()), (int(some[i]), int(hits[i])))
+        if len(found) >= AUDITED:
+            break
+    return found
+
+
 def audited_search(graph: SmallWorld, queries: np.ndarray, cosine: float) -> list[np.ndarray]:
-    """For each query the nodes within ``cosine``, with a beam that widens until an audit finds enough of them."""
-    sample = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    truth = queries[sample] @ graph.vectors.T >= cosine
+    """For each query the nodes within ``cosine``, with a beam that widens until an audit finds enough of each query's."""
+    audited = _linked(graph, queries, cosine).values()
     width = BEAM
     while width < len(graph.vectors):
-        if sum(len(graph.within(queries[i], cosine, width)) for i in sample) >= RECALL * truth.sum():
+        if sum(len(graph.within(queries[i], cosine, width)) / hits for i, hits in audited) >= RECALL * len(audited):
             return [graph.within(query, cosine, width) for query in queries]
         width *= 2
     return [np.flatnonzero(graph.vectors @ query >= cosine) for query in queries]
@@ -130,11 +144,18 @@ def _units(vectors: pd.Series) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1)[:, None]
 
 
+def _distinct(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ``vectors`` in order of appearance, and the place of each vector among them."""
+    _, first, of = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
+    order = np.argsort(first)
+    return vectors[first[order]], np.argsort(order)[of.ravel()]
+
+
 def _graph(frame: pd.DataFrame) -> pd.DataFrame:
     frame = frame.sort_values("node")
-    graph = SmallWorld(_units(frame["vector"]))
+    vectors, of = _distinct(_units(frame["vector"]))
     out = frame[["label", "size", "shard", "shards"]].head(1)
-    return out.assign(graph=[pickle.dumps((frame["node"].to_numpy(), graph), 5)])
+    return out.assign(graph=[pickle.dumps((frame["node"].to_numpy(), of, SmallWorld(vectors)), 5)])
 
 
 def embedding_links(vectors: DataFrame, cosine: float = COSINE) -> tuple[DataFrame, DataFrame]:
@@ -153,19 +174,23 @@ def embedding_links(vectors: DataFrame, cosine: float = COSINE) -> tuple[DataFra
     every = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
 
     def search(graph: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        members, world = pickle.loads(graph["graph"].iat[0])
-        found = audited_search(world, _units(block["vector"]), cosine)
-        nodes = np.union1d(members, block["node"])
-        of_member, of_query = np.searchsorted(nodes, members), np.searchsorted(nodes, block["node"])
-        counts, group = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-        for query, hits in zip(of_query, found):
-            hits = of_member[hits]
-            counts[query] = (hits != query).sum()
-            joined = np.unique(group[np.append(hits, query)])
+        members, of_member, world = pickle.loads(graph["graph"].iat[0])
+        block = block.sort_values("node")
+        queries, of_query = _distinct(_units(block["vector"]))
+        own, copies = np.array_equal(members, block["node"]), np.bincount(of_member)
+        # Vectors of the graph come first; those of another block follow.
+        after = 0 if own else len(copies)
+        counts, group = np.zeros(len(copies) + (0 if own else len(queries)), np.int64), np.arange(len(copies) + (0 if own else len(queries)))
+        for query, hits in enumerate(audited_search(world, queries, cosine)):
+            hits = np.union1d(hits, [query] if own else []).astype(int)
+            counts[after + query] = copies[hits].sum() - own
+            joined = np.unique(group[np.append(hits, after + query)])
             if len(joined) > 1:
                 group[np.isin(group, joined)] = joined[0]
-        some = (counts > 0) | (group != np.arange(len(nodes)))
-        return pd.DataFrame({"node": nodes[some], "n_links": counts[some], "first": nodes[group[some]]})
+        nodes, of = (members, of_member) if own else (np.append(members, block["node"]), np.append(of_member, after + of_query))
+        out = pd.DataFrame({"node": nodes, "n_links": counts[of], "first": nodes})
+        out["first"] = out.groupby(group[of])["first"].transform("min")
+        return out[(out["n_links"] > 0) | (out["first"] != out["node"])]
 
     blocks = dealt.withColumnRenamed("shard", "block").withColumn("shard", every)
     at = [*shard, "block"]

@@ -82,6 +82,22 @@ def test_embedding_links_equal_brute_force(spark, monkeypatch):
     assert all(got[i].n_links == 0 and got[i].kept for i, *_ in odd)
 
 
+def test_a_large_group_hides_no_lost_pairs():
+    class Narrow(neighbours.SmallWorld):
+        """Finds pairs with wide beams only."""
+
+        def within(self, query, cosine, width):
+            hits = np.flatnonzero(self.vectors @ query >= cosine)
+            return hits if width > neighbours.BEAM or len(hits) > 2 else hits[:0]
+
+    rng = np.random.default_rng(5)
+    centres = np.concatenate([np.repeat(rng.normal(size=(1, 32)), 300, axis=0), np.repeat(rng.normal(size=(30, 32)), 2, axis=0)])
+    vectors = centres + rng.normal(size=centres.shape) * 0.05
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    found = neighbours.audited_search(Narrow(vectors), vectors, 0.93)
+    assert [len(hits) for hits in found] == [300] * 300 + [2] * 60
+
+
 def test_pieces_equal_the_library(spark):
     model = sentencepiece.SentencePieceProcessor(model_file=vocabulary("piece_bpe_32k.model"))
     out = pieces.encoded(spark.createDataFrame(TEXTS, "doc_id long, text string"), vocabulary("piece_bpe_32k.model")).collect()
