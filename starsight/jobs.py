@@ -9,11 +9,12 @@ date use ``as_of`` (default: today's date in UTC). Each returns a lazy DataFrame
 from __future__ import annotations
 
 import datetime as dt
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsight.plans import approximate, baskets, customers, exploration, modeling, profiling, quality, rankings, reports, segments, trends
-from starsight.sinks import suite, warehouse
+from starsight.plans import approximate, baskets, customers, demand, exploration, history, modeling, profiling, quality, rankings, reports, segments, shares, trends
+from starsight.sinks import deliveries, suite, warehouse
 from starsight.sources import landing, read_star, read_table
 from starsight.streaming import jobs as streams
 from starsight.streaming import state
@@ -222,6 +223,7 @@ LOAD_DATABASE = "sales_loaded"
 REPORT_DATABASE = "sales_reports"
 MERGE_DATABASE = "sales_merged"
 SUITE_DATABASE = "sales_analyses"
+UPDATE_DATABASE = "sales_updated"
 
 
 def _lines(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -248,11 +250,31 @@ def load_warehouse(spark: SparkSession, warehouse_dir: str, database: str = LOAD
     return warehouse.load_warehouse(spark, _lines(spark, warehouse_dir), database)
 
 
-def merge_customer_deliveries(spark: SparkSession, warehouse_dir: str, database: str = MERGE_DATABASE) -> DataFrame:
-    warehouse.register_star(spark, warehouse_dir, database)
+def database_of(name: str, warehouse_dir: str) -> str:
+    """A database of its own for each warehouse folder, for jobs that build on what earlier runs left."""
+    return f"{name}_{crc32(warehouse_dir.rstrip('/').encode()):08x}"
+
+
+def merge_customer_deliveries(spark: SparkSession, warehouse_dir: str, database: str | None = None) -> DataFrame:
+    """The first run starts from the folder's customers, later ones from the table that the run before left."""
+    database = database or database_of(MERGE_DATABASE, warehouse_dir)
+    if not spark.catalog.tableExists(f"{database}.dim_customers"):
+        warehouse.register_star(spark, warehouse_dir, database)
     return warehouse.apply_customer_deliveries(spark, _lines(spark, warehouse_dir), database)
 
 
+def daily_warehouse_update(spark: SparkSession, warehouse_dir: str, as_of: dt.date | None = None, database: str | None = None) -> DataFrame:
+    """The first run starts from the folder's tables, later ones from what the run before left."""
+    database = database or database_of(UPDATE_DATABASE, warehouse_dir)
+    deliveries.open_warehouse(read_star(spark, warehouse_dir), database)
+    return deliveries.update_warehouse(spark, _lines(spark, warehouse_dir), database, as_of or today())
+
+
+def customer_version_history(spark: SparkSession, warehouse_dir: str, database: str | None = None) -> DataFrame:
+    customers = read_table(spark, warehouse_dir, "dim_customers")
+    return deliveries.keep_customer_versions(spark, customers, _lines(spark, warehouse_dir), database or database_of(UPDATE_DATABASE, warehouse_dir))
+
+
 # Published views, history slices and the suite --------------------------------
 
 
@@ -275,6 +297,18 @@ def snapshot_product_report(
     return warehouse.snapshot_product_report(read_star(spark, warehouse_dir), as_of or today(), database)
 
 
+def backfill_customer_history(
+    spark: SparkSession, warehouse_dir: str, database: str = REPORT_DATABASE, min_months: int = 12, vip_spend: int = 5000
+) -> DataFrame:
+    return warehouse.backfill_customer_history(read_star(spark, warehouse_dir), database, min_months, vip_spend)
+
+
+def customer_status_changes(
+    spark: SparkSession, warehouse_dir: str, from_date: dt.date | None = None, to_date: dt.date | None = None
+) -> DataFrame:
+    return history.customer_status_changes(read_table(spark, warehouse_dir, "customer_report_history"), from_date, to_date)
+
+
 def run_analysis_suite(
     spark: SparkSession, warehouse_dir: str, as_of: dt.date | None = None, database: str = SUITE_DATABASE
 ) -> DataFrame:
@@ -282,6 +316,25 @@ def run_analysis_suite(
     return suite.run_analysis_suite(read_star(spark, warehouse_dir), as_of, database, run_id=f"{as_of} {warehouse_dir}")
 
 
+# Subtotals, shares and profit ---------------------------------------------------
+
+
+def sales_cube(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return shares.sales_cube(read_star(spark, warehouse_dir))
+
+
+def customer_revenue_concentration(spark: SparkSession, warehouse_dir: str, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
+    return shares.customer_revenue_concentration(read_star(spark, warehouse_dir), a_share, b_share)
+
+
+def product_profit(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return shares.product_profit(read_star(spark, warehouse_dir))
+
+
+def product_yearly_share(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return shares.product_yearly_share(read_star(spark, warehouse_dir))
+
+
 # Customer behaviour and approximate measures -----------------------------------
 
 
@@ -369,6 +422,10 @@ def monthly_sales_forecast(spark: SparkSession, warehouse_dir: str) -> DataFrame
     return modeling.monthly_sales_forecast(read_star(spark, warehouse_dir))
 
 
+def product_demand_forecast(spark: SparkSession, warehouse_dir: str, horizon: int = 3) -> DataFrame:
+    return demand.product_demand_forecast(read_star(spark, warehouse_dir), horizon)
+
+
 def product_recommendations(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return modeling.product_recommendations(read_star(spark, warehouse_dir))
 

@@ -4,6 +4,7 @@ from starsight.operators.dimension import FACT_KEY, aggregate_by_dimension_row,
 from starsight.operators.ranking import (
     count_below,
     quintile_score,
+    sums_before,
     top_n,
     top_n_per_group,
     top_n_ranked,
@@ -18,6 +19,7 @@ __all__ = [
     "count_below",
     "materialized",
     "quintile_score",
+    "sums_before",
     "running",
     "top_n",
     "top_n_per_group",

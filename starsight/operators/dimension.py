@@ -81,14 +81,6 @@ def totals_by_dimension(
 _COMBINE = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max, "distinct": F.max}
 
 
-def _partial(kind: str, column: str | None) -> Column:
-    if kind == "distinct":
-        return F.count_distinct(column)
-    if kind == "count":
-        return F.count(F.lit(1) if column is None else column)
-    return {"sum": F.sum, "min": F.min, "max": F.max}[kind](column)
-
-
 def aggregate_by_dimension_row(
     lines: DataFrame,
     dim: DataFrame,
@@ -108,39 +100,32 @@ def aggregate_by_dimension_row(
 
     The result equals grouping the left-joined lines directly -- a line matching
     two identical dimension rows counts twice in sums and once in distinct
-    counts -- but the fact is first reduced to one row per key, so neither a hot
-    key nor a large dimension makes the fact itself cross a shuffle:
-
-    * matched groups join the per-key aggregates to the dimension rows; every
-      matched group holds a single key, so per-key distinct counts are exact;
-    * the unmatched group needs distinct values across several keys, so its
-      lines are taken again from the fact: those with a NULL key, plus those
-      whose key is in the (runtime-sized, usually broadcast) set of orphan keys.
+    counts -- but the fact is read once and never joined:
+
+    * every line becomes one entry with its additive measures and one per value to be counted, and
+      entries are aggregated per key and value, which spreads a hot key over as many tasks as it has values;
+    * only then are keys looked up. Those of no dimension row fall together, and so do their
+      values, so that each counts once in the unmatched group.
     """
     derived = derived or {c: F.col(c) for c in dim_columns}
-    partial = [_partial(kind, column).alias(name) for name, kind, column in measures]
-    per_key = lines.groupBy(key).agg(*partial)
-    rows = dim.select(key, *dim_columns).where(F.col(key).isNotNull())
+    additive = [(name, kind, column) for name, kind, column in measures if kind != "distinct"]
+    counted = [(name, column) for name, kind, column in measures if kind == "distinct"]
+    inputs = {name: F.lit(1) if column is None else F.when(F.col(column).isNotNull(), 1) if kind == "count" else F.col(column) for name, kind, column in additive}
+    empty = lines.select(*[value.alias(name) for name, value in inputs.items()]).dtypes
 
-    def finish(grouped: DataFrame) -> DataFrame:
-        return grouped.select(key, *[expr.alias(name) for name, expr in derived.items()], *[n for n, _, _ in measures])
-
-    matched = per_key.join(rows, key).groupBy(key, *dim_columns).agg(
-        *[_COMBINE[kind](name).alias(name) for name, kind, _ in measures]
-    )
-    matched = finish(matched).groupBy(key, *derived).agg(*[_COMBINE[kind](name).alias(name) for name, kind, _ in measures])
-
-    dim_keys = rows.select(key).distinct()
-    orphan_keys = per_key.select(key).where(F.col(key).isNotNull()).join(dim_keys, key, "left_anti")
-    unmatched_lines = lines.where(F.col(key).isNull()).unionByName(lines.join(orphan_keys, key, "left_semi"))
-    types = dict(dim.select(key, *dim_columns).dtypes)
-    unmatched = (
-        unmatched_lines.agg(*partial, F.count(F.lit(1)).alias("_lines"))
-        .where(F.col("_lines") > 0)
-        .select(
-            F.lit(None).cast(types[key]).alias(key),
-            *[F.lit(None).cast(types[c]).alias(c) for c in dim_columns],
-            *[n for n, _, _ in measures],
-        )
-    )
-    return matched.unionByName(finish(unmatched))
+    def entry(of: str, value: Column, filled: bool) -> Column:
+        return F.struct(F.lit(of).alias("_of"), value.cast("string").alias("_value"), *[(inputs[n] if filled else F.lit(None)).cast(t).alias(n) for n, t in empty])
+
+    entries = [entry("", F.lit(""), True), *[entry(name, F.col(column), False) for name, column in counted]]
+    first = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
+    once = [first[kind](name).alias(name) for name, kind, _ in additive]
+    per_key = lines.select(F.col(key).alias("_key"), F.inline(F.array(*entries))).where("_value is not null").groupBy("_key", "_of", "_value").agg(*once)
+
+    rows = dim.select(key, *dim_columns).where(F.col(key).isNotNull())
+    known = rows.select(F.col(key).alias("_known")).distinct()
+    matched = per_key.join(known, F.col("_key") == F.col("_known"), "left").groupBy("_known", "_of", "_value").agg(*once)
+    totals = matched.groupBy("_known").agg(*once, *[F.count_if(F.col("_of") == name).alias(name) for name, _ in counted])
+    counts = [n for n, kind, _ in additive if kind == "count"]
+    totals = totals.fillna(0, counts) if counts else totals
+    joined = totals.join(rows, F.col("_known") == F.col(key), "left")
+    return joined.groupBy(key, *[expr.alias(name) for name, expr in derived.items()]).agg(*[_COMBINE[kind](name).alias(name) for name, kind, _ in measures])

@@ -54,8 +54,8 @@ def register_parquet(spark: SparkSession, database: str, table: str, path: str)
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
 
-def overwrite_slice(df: DataFrame, database: str, table: str, slice_column: str, value: dt.date) -> None:
-    """Make ``df`` the slice ``value`` of a table partitioned by the date ``slice_column``.
+def overwrite_slice(df: DataFrame, database: str, table: str, slice_column: str, value: dt.date | str) -> None:
+    """Make ``df`` the slice ``value`` of a table partitioned by ``slice_column``, a date or text.
 
     Only that slice is named in the statement, so all others stay as they are
     whatever the session's overwrite mode. The table is created on first use.
@@ -66,7 +66,8 @@ def overwrite_slice(df: DataFrame, database: str, table: str, slice_column: str,
     if not spark.catalog.tableExists(f"{database}.{table}"):
         empty = rows.limit(0).withColumn(slice_column, F.lit(value))
         empty.write.partitionBy(slice_column).format("parquet").saveAsTable(f"{database}.{table}")
+    literal = f"DATE'{value.isoformat()}'" if isinstance(value, dt.date) else f"'{value}'"
     spark.sql(
-        f"INSERT OVERWRITE TABLE `{database}`.`{table}` PARTITION (`{slice_column}` = DATE'{value.isoformat()}') SELECT * FROM {{rows}}",
+        f"INSERT OVERWRITE TABLE `{database}`.`{table}` PARTITION (`{slice_column}` = {literal}) SELECT * FROM {{rows}}",
         rows=rows,
     )

@@ -12,11 +12,10 @@ from starsight.sources.landing import (
     PRODUCTS,
     SALES,
     accepted_rows,
-    load_counts,
+    counts_by_file,
     load_customers,
     load_products,
     load_sales,
-    read_delivered_csv,
     rejected_lines,
 )
 from starsight.sources.star import Star, read_star, read_table
@@ -27,11 +26,10 @@ __all__ = [
     "PRODUCTS",
     "SALES",
     "accepted_rows",
-    "load_counts",
+    "counts_by_file",
     "load_customers",
     "load_products",
     "load_sales",
-    "read_delivered_csv",
     "rejected_lines",
     "CUSTOMER_SCHEMA",
     "LANDING_SCHEMA",

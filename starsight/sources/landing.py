@@ -19,6 +19,7 @@ shuffle, and every rule is a built-in expression.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +27,9 @@ from pyspark.sql import types as T
 
 from starsight.sources.schemas import CUSTOMER_SCHEMA, PRODUCT_SCHEMA, SALES_SCHEMA
 
-_INTEGER = r"^ *[+-]?[0-9]+ *$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# A dollar sign would also match before a last line break, such as a second carriage return.
+_INTEGER = r"^ *[+-]?[0-9]+ *\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 @dataclass(frozen=True)
@@ -147,38 +149,20 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return out
 
 
-def load_counts(lines: DataFrame) -> DataFrame:
-    """Per target table: accepted and rejected data lines (headers and blank lines count in neither).
-
-    One pass over the lines: each data line is tagged with its kind and verdict
-    and the tags are counted.
-    """
+def counts_by_file(lines: DataFrame) -> DataFrame:
+    """Per file of a known kind, also one that holds only a header: its target table, accepted and rejected lines."""
     parts = []
     for kind in KINDS:
-        parts.append(_typed(kind, lines).select(F.lit(kind.table).alias("table_name"), "_accepted"))
-    tagged = parts[0]
-    for part in parts[1:]:
-        tagged = tagged.unionByName(part)
-    return tagged.groupBy("table_name").agg(
-        F.count_if("_accepted").cast("bigint").alias("loaded_rows"),
-        F.count_if(~F.col("_accepted")).cast("bigint").alias("rejected_lines"),
+        headers = lines.where(F.col("file_name").startswith(kind.prefix) & (F.col("line_no") == 1))
+        tagged = _typed(kind, lines).select("file_name", "_accepted").unionByName(headers.select("file_name", F.lit(None).cast("boolean").alias("_accepted")))
+        parts.append(tagged.select("file_name", F.lit(kind.table).alias("table_name"), "_accepted"))
+    return (
+        reduce(DataFrame.unionByName, parts)
+        .groupBy("file_name", "table_name")
+        .agg(F.count_if("_accepted").alias("loaded_rows"), F.count_if(~F.col("_accepted")).alias("rejected_lines"))
     )
 
 
-def read_delivered_csv(spark, path: str, kind: FileKind, **options) -> DataFrame:
-    """Read delivered files of ``kind`` directly with Spark's CSV reader and the declared schema.
-
-    Fields map by position and the header is skipped. By default quotes are
-    ordinary characters and an empty field is NULL; other reader ``options``
-    (such as ``mode="FAILFAST"``) are passed through.
-    """
-    reader = spark.read.schema(kind.schema).option("header", True).option("quote", "\u0000")
-    reader = reader.option("dateFormat", "yyyy-MM-dd").option("nullValue", "")
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    return reader.csv(path)
-
-
 _SQL_TYPES = {T.LongType: "BIGINT", T.IntegerType: "INTEGER", T.ShortType: "SMALLINT", T.DateType: "DATE"}
 _SQL_RANGES = {T.IntegerType: (-(2**31), 2**31 - 1), T.ShortType: (-(2**15), 2**15 - 1)}
 

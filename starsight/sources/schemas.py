@@ -62,9 +62,32 @@ LANDING_SCHEMA = T.StructType(
     ]
 )
 
+# The customer report as stored on past dates, one slice per date.
+CUSTOMER_HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("snapshot_date", T.DateType()),
+        T.StructField("customer_key", T.LongType()),
+        T.StructField("customer_number", T.StringType()),
+        T.StructField("customer_name", T.StringType()),
+        T.StructField("age", T.IntegerType()),
+        T.StructField("last_order_date", T.DateType()),
+        T.StructField("total_orders", T.LongType()),
+        T.StructField("total_sales", T.LongType()),
+        T.StructField("total_quantity", T.LongType()),
+        T.StructField("total_products", T.LongType()),
+        T.StructField("lifespan", T.IntegerType()),
+        T.StructField("customer_status", T.StringType()),
+        T.StructField("age_status", T.StringType()),
+        T.StructField("recency", T.IntegerType()),
+        T.StructField("avg_order_value", T.LongType()),
+        T.StructField("avg_monthly_spending", T.LongType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "dim_customers": CUSTOMER_SCHEMA,
     "dim_products": PRODUCT_SCHEMA,
     "fact_sales": SALES_SCHEMA,
     "landing_lines": LANDING_SCHEMA,
+    "customer_report_history": CUSTOMER_HISTORY_SCHEMA,
 }

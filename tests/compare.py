@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["dim_customers", "dim_products", "fact_sales", "landing_lines"]
+TABLES = ["dim_customers", "dim_products", "fact_sales", "landing_lines", "customer_report_history"]
 
 
 def duck(warehouse_dir: str, as_of: dt.date | None = None) -> duckdb.DuckDBPyConnection:
