@@ -19,8 +19,10 @@ SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 TOKEN, BUCKET, RANK = 42, 17, 6
 # Rows of one word beyond which its lines are dealt to several groups, and rows sent along at a time.
 LARGE_GROUP, SENT = 8_000, 400_000
+# A line's signature: each word flips one of 256 bits, so two lines differ in no more bits than words.
+BITS = ["bits0", "bits1", "bits2", "bits3"]
 # What each line sends to the group of every word in its prefix.
-ROW = {"token": "<u8", "part": "<u4", "doc": "<i8", "text_hash": "<i8", "line": "<i4", "words": "<i4", "place": "<i4", "bits": "<u8", "set": "<u4"}
+ROW = {"token": "<u8", "part": "<u4", "doc": "<i8", "text_hash": "<i8", "line": "<i4", "words": "<i4", "place": "<i4", "set": "<u8"} | dict.fromkeys(BITS, "<u8")
 LAST = (1 << 63) - 1
 # What a line is known by: ids may be NULL or shared by different texts.
 KEY = ["doc", "text_hash", "line"]
@@ -93,7 +95,8 @@ def _prefixes(documents: DataFrame, similarity: float) -> tuple[DataFrame, int]:
 
     def rows_of(docs: np.ndarray, hashes: np.ndarray, text: np.ndarray, line: np.ndarray, start: np.ndarray, token: np.ndarray) -> dict[str, np.ndarray]:
         words = np.diff(start, append=len(token))
-        bits = np.bitwise_xor.reduceat(WORD(1) << (token & WORD(63)), start)
+        bit, quarter = WORD(1) << (token & WORD(63)), token >> WORD(6) & WORD(3)
+        bits = {b: np.bitwise_xor.reduceat(np.where(quarter == WORD(i), bit, WORD(0)), start) for i, b in enumerate(BITS)}
         whole = np.add.reduceat(mix(token), start)
         place = np.arange(len(token)) - np.repeat(start, words)
         # Similar lines share a word among the rarest of each; what is left after these is too few.
@@ -103,7 +106,7 @@ def _prefixes(documents: DataFrame, similarity: float) -> tuple[DataFrame, int]:
         parts = groups[(token & WORD((1 << TOKEN) - 1)) >> WORD(TOKEN - BUCKET)]
         # Part 0 is a word's only one; a frequent word's parts count from 1.
         part = np.where(parts > 1, mix((doc ^ text_hash).astype(WORD) * WORD(31) + line[of].astype(WORD)) % parts + WORD(1), 0)
-        found = {"token": token, "part": part, "doc": doc, "text_hash": text_hash, "line": line[of], "words": words[of], "place": place[chosen], "bits": bits[of], "set": whole[of] >> WORD(32)}
+        found = {"token": token, "part": part, "doc": doc, "text_hash": text_hash, "line": line[of], "words": words[of], "place": place[chosen], "set": whole[of]} | {b: v[of] for b, v in bits.items()}
         return {k: found[k].astype(kind) for k, kind in ROW.items()}
 
     def packed(parts: list[dict[str, np.ndarray]]) -> pa.RecordBatch:
@@ -131,33 +134,38 @@ def _prefixes(documents: DataFrame, similarity: float) -> tuple[DataFrame, int]:
     return documents.select("doc_id", F.xxhash64("text"), "text").mapInArrow(send, "shard long, rows binary"), shards
 
 
-FOUND = "token long, place int, doc long, text_hash long, line int, words int, bits long, copy boolean, near_doc long, near_text_hash long, near_line int, distance double"
+FOUND = (
+    f"token long, place int, doc long, text_hash long, line int, words int, {', '.join(f'{b} long' for b in BITS)}, "
+    "copy boolean, near_doc long, near_text_hash long, near_line int, distance double, others boolean"
+)
 
 
 def nearest_earlier(rows: dict[str, np.ndarray], similarity: float) -> pd.DataFrame:
     """Lines of one shard that have a counterpart, as rows of ``FOUND``.
 
-    ``copy`` marks lines with exactly the words of an earlier one. Of the others, all of a
-    group are compared by length, place and bits, and those that may be similar to
-    another are returned with their closest earlier line. Lines of a word that has
-    several groups are returned in any case, because no group sees all of them.
+    ``copy`` marks lines with the words of an earlier one: equally many, with equal bits and an equal sum of
+    64-bit hashes. Of the others, all of a group are compared by length, place and bits, and those that may be similar to
+    another are returned with their closest earlier line; ``others`` says whether there are more
+    to choose from. Lines of a word that has several groups are returned in any case, because no group sees all of them.
     """
     group = rows["part"].astype(WORD) << WORD(TOKEN + RANK) | rows["token"]
     ordered = np.sort(group)
     shared = (rows["part"] > 0) | np.isin(group, ordered[1:][ordered[1:] == ordered[:-1]])
     rows = {k: v[shared] for k, v in (rows | {"group": group}).items()}
-    order = np.lexsort([rows[k] for k in ("line", "text_hash", "doc", "set", "bits", "words", "group")])
+    order = np.lexsort([rows[k] for k in ("line", "text_hash", "doc", "set", *BITS, "words", "group")])
     rows = {k: v[order] for k, v in rows.items()}
     new = np.ones(len(order), bool)
-    new[1:] = np.any([np.diff(rows[k]) != 0 for k in ("group", "words", "bits", "set")], axis=0)
+    new[1:] = np.any([np.diff(rows[k]) != 0 for k in ("group", "words", *BITS, "set")], axis=0)
     first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
     later = np.any([rows[k] != rows[k][first] for k in KEY], axis=0)
-    copies = pd.DataFrame({k: rows[k][later & (rows["place"] == 0)] for k in KEY}).assign(token=0, place=0, words=0, bits=0, copy=True)
+    copies = pd.DataFrame({k: rows[k][later & (rows["place"] == 0)] for k in KEY}).assign(token=0, place=0, words=0, copy=True, others=False, **dict.fromkeys(BITS, 0))
 
     rows = {k: v[new] for k, v in rows.items()}
     order = np.lexsort([rows[k] for k in ("line", "text_hash", "doc", "group")])
-    group, doc, text_hash, line, words, place, bits = (rows[k][order] for k in ("group", *KEY, "words", "place", "bits"))
+    group, doc, text_hash, line, words, place = (rows[k][order] for k in ("group", *KEY, "words", "place"))
+    bits = [rows[b][order] for b in BITS]
     distance, near, linked = np.full(len(order), np.inf), np.full(len(order), -1), rows["part"][order] > 0
+    candidates = np.where(linked, 2, 0)
     i, step = np.arange(len(order)), 0
     while len(i):
         step += 1
@@ -166,14 +174,20 @@ def nearest_earlier(rows: dict[str, np.ndarray], similarity: float) -> pd.DataFr
         j = i + step
         sizes = words[i] + words[j]
         needed = least_overlap(sizes, similarity)
-        apart = np.bitwise_count(bits[i] ^ bits[j])
-        fits = (np.minimum(words[i] - place[i], words[j] - place[j]) >= needed) & (apart <= sizes - 2 * needed)
-        a, b, away = i[fits], j[fits], apart[fits] / sizes[fits]
+        most = sizes - 2 * needed
+        fits = np.flatnonzero(np.minimum(words[i] - place[i], words[j] - place[j]) >= needed)
+        apart = np.zeros(len(fits), np.int64)
+        for part in bits:
+            apart += np.bitwise_count(part[i[fits]] ^ part[j[fits]])
+            near_enough = apart <= most[fits]
+            fits, apart = fits[near_enough], apart[near_enough]
+        a, b, away = i[fits], j[fits], apart / sizes[fits]
         linked[a] = linked[b] = True
+        candidates[b] += 1
         closer = away < distance[b]
         distance[b[closer]], near[b[closer]] = away[closer], a[closer]
     has = near >= 0
-    found = pd.DataFrame({"token": rows["token"][order].view(np.int64), "place": place, "doc": doc, "text_hash": text_hash, "line": line, "words": words, "bits": bits.view(np.int64), "copy": False})
+    found = pd.DataFrame({"token": rows["token"][order].view(np.int64), "place": place, "doc": doc, "text_hash": text_hash, "line": line, "words": words, "copy": False, "others": candidates > 1} | {b: v.view(np.int64) for b, v in zip(BITS, bits)})
     found["near_doc"] = pd.array(np.where(has, doc[near], 0), "Int64").copy()
     found["near_text_hash"] = pd.array(np.where(has, text_hash[near], 0), "Int64").copy()
     found["near_line"] = pd.array(np.where(has, line[near], 0), "Int32").copy()
@@ -223,7 +237,7 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     Words are ordered by rarity, so that similar lines share one of the few words in their
     prefixes. Each word's lines meet in one group (a frequent word's in several, of bounded size),
     where length, place and a bit signature rule out nearly all pairs. Each line is then verified
-    against its closest earlier one, and only lines that fail against all others.
+    against its closest earlier one, and only lines that fail and have others against those.
     """
     prefixes, shards = _prefixes(documents, similarity)
 
@@ -239,27 +253,34 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
 
     found = stored(prefixes.groupBy("shard").applyInPandas(search, FOUND), "lines")
     copies = found.where("copy").select(*KEY).distinct()
+    has_near = F.col("near_doc").isNotNull()
     # A line's first row has all it needs; its words in common with others are gathered beside it.
     lines = stored(
         found.where("not copy")
-        .groupBy(*KEY, "words", "bits")
-        .agg(F.min(F.when(F.col("near_doc").isNotNull(), F.struct("distance", *NEAR))).alias("near"), F.sort_array(F.collect_set(F.struct("token", "place"))).alias("prefix"))
+        .groupBy(*KEY, "words", *BITS)
+        .agg(
+            F.min(F.when(has_near, F.struct("distance", *NEAR))).alias("near"),
+            # Whether a line has any other earlier line to be compared with.
+            (F.bool_or("others") | ~F.min(F.when(has_near, F.struct(*NEAR))).eqNullSafe(F.max(F.when(has_near, F.struct(*NEAR))))).alias("others"),
+            F.sort_array(F.collect_set(F.struct("token", "place"))).alias("prefix"),
+        )
         .join(copies, KEY, "left_anti"),
         "suspects",
     )
     texts = stored(_read(documents, lines), "texts")
     closest = lines.where("near is not null").select(*KEY, *(f"near.{k}" for k in NEAR))
     similar = stored(_similar(closest, texts, similarity), "similar")
-    prefixed = lines.select(*KEY, "words", "bits", F.col("prefix.token").alias("tokens"), F.inline("prefix"))
-    open_lines = prefixed.join(similar, KEY, "left_anti")
+    prefixed = lines.select(*KEY, "words", *BITS, "others", F.col("prefix.token").alias("tokens"), F.inline("prefix"))
+    open_lines = prefixed.where("others").join(similar, KEY, "left_anti")
     others = prefixed.select("token", *(F.col(c).alias(f"near_{c}") for c in prefixed.columns if c != "token"))
+    apart = sum(F.bit_count(F.col(b).bitwiseXOR(F.col(f"near_{b}"))) for b in BITS)
     sizes = F.col("words") + F.col("near_words")
     possible = F.least(F.col("words") - F.col("place"), F.col("near_words") - F.col("near_place"))
     rest = (
         open_lines.join(others, "token")
         .where(F.struct(*NEAR) < F.struct(*KEY))
         .where(possible >= least_overlap(sizes, similarity))
-        .where(F.bit_count(F.col("bits").bitwiseXOR(F.col("near_bits"))) <= sizes - 2 * least_overlap(sizes, similarity))
+        .where(apart <= sizes - 2 * least_overlap(sizes, similarity))
         .where(F.array_min(F.array_intersect("tokens", "near_tokens")) == F.col("token"))
         .select(*KEY, *NEAR)
     )
