@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 from starsight.llm.storage import read_table
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 FEATURES = 1 << 15
 # Labelled texts used to fit the weights, about; document frequencies come from all of them.
 FIT_TEXTS = 6000
@@ -137,7 +135,7 @@ def identified(documents: DataFrame, labelled: DataFrame, fit_texts: int = FIT_T
         idf, by_feature = model.value
         out = []
         for text in texts:
-            if not by_feature.size or not text or not LETTER.search(text):
+            if not by_feature.size or not text or not any(map(str.isalpha, text)):
                 out.append((UNDETERMINED, 0.0))
                 continue
             features, values = weighted(text, idf)

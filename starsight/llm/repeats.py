@@ -200,8 +200,8 @@ def _covered_one_by_one(pieces: DataFrame, length: int) -> DataFrame:
     return passages.join(again, ["anchor", "passage"]).select("anchor", "stretch", "at", F.lit(1).cast("long").alias("starts"))
 
 
-def with_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``documents`` with a column ``repeats``: the spans (``start``, ``stop`` in UTF-8 bytes) that repeated passages cover.
+def with_repeats(documents: DataFrame, length: int = LENGTH, name: str = "repeats") -> DataFrame:
+    """``documents`` with a column ``name``: the spans (``start``, ``stop`` in UTF-8 bytes) that repeated passages cover.
 
     A passage of ``length`` bytes is repeated if it also starts at any other place, in
     the same text or another, overlaps included; it never runs across texts. All its
@@ -237,7 +237,7 @@ def with_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     spans = some.select("doc", "text_hash", start.alias("start"), (start + F.coalesce("starts", "count") - 1 + length).alias("stop")).unionByName(
         shared.where("alike").select("doc", "text_hash", F.col("first").alias("start"), (F.col("first") + F.col("count") - 1 + length).alias("stop"))
     )
-    by_text = spans.groupBy(F.col("doc").alias("__doc"), F.col("text_hash").alias("__text_hash")).agg(F.collect_set(F.struct("start", "stop")).alias("repeats"))
+    by_text = spans.groupBy(F.col("doc").alias("__doc"), F.col("text_hash").alias("__text_hash")).agg(F.collect_set(F.struct("start", "stop")).alias(name))
     same = (key[0] == F.col("__doc")) & (key[1] == F.col("__text_hash"))
     return documents.join(by_text, same, "left").drop("__doc", "__text_hash")
 
@@ -255,17 +255,21 @@ def left_over(text: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
     return b"".join(kept) + text[at:], taken
 
 
-def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``documents`` with repeated passages cut out of ``text``; all rows and columns stay.
+def without_repeats(documents: DataFrame, length: int = LENGTH, drop_emptied: bool = False) -> DataFrame:
+    """``documents`` with repeated passages cut out of ``text``; all columns stay.
 
-    Characters that a cut divides go as well. See :func:`with_repeats` for what is repeated.
+    Characters that a cut divides go as well. All rows stay, unless ``drop_emptied`` is set: then
+    those of which the cuts leave nothing but white space go. See :func:`with_repeats` for what is repeated.
     """
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, repeats: pd.Series) -> pd.Series:
         return pd.Series([t if s is None or t is None else left_over(t.encode(), s)[0].decode(errors="ignore") for t, s in zip(texts, repeats)])
 
-    return with_repeats(documents, length).withColumn("text", cut("text", "repeats")).select(*documents.columns)
+    left = with_repeats(documents, length, "__repeats").withColumn("text", cut("text", "__repeats"))
+    if drop_emptied:
+        left = left.where(F.col("__repeats").isNull() | F.col("text").rlike(r"\S"))
+    return left.select(*documents.columns)
 
 
 def repeat_digests(documents: DataFrame, length: int = LENGTH) -> DataFrame:

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from html import unescape
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
+from urllib.parse import urljoin
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from starsight.llm.components import connected_components
 from starsight.llm.storage import read_table, stored
@@ -60,19 +64,27 @@ def _address(url: Column) -> Column:
     return F.xxhash64(F.concat(host_of(url), F.when(rest == "", "/").otherwise(rest)))
 
 
+@F.pandas_udf(StringType())
+def _absolute(urls: pd.Series, links: pd.Series) -> pd.Series:
+    """Where ``links``, as written in the pages at ``urls``, lead."""
+
+    def target(url: str, link: str) -> str | None:
+        try:
+            return urljoin(url, unescape(link))
+        except ValueError:  # brackets that hold no network address
+            return None
+
+    return pd.Series([target(*pair) for pair in zip(urls, links)], dtype=object)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """``(url, target)`` of every canonical link and refresh redirect in ``pages`` (``url``, ``html``), targets made absolute."""
+    """``(url, target)`` of every canonical link and refresh redirect in ``pages`` (``url``, ``html``).
+
+    Targets are read as HTML, with character references, and made absolute; those that are no address are NULL.
+    """
     href = F.explode(F.array_compact(F.array(*(F.nullif(F.regexp_extract("html", p, 1), F.lit("")) for p in (CANONICAL, REFRESH)))))
     found = pages.where(F.col("url").contains("://") & F.col("html").rlike(r"(?i)canonical|refresh")).select("url", href.alias("href"))
-    scheme, site = F.regexp_extract("url", r"(?s)^(.*?:)//", 1), F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1)
-    folder = F.regexp_extract(path_of(F.col("url")), r"(?s)^(.*/)", 1)
-    target = (
-        F.when(F.col("href").rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), F.col("href"))
-        .when(F.col("href").startswith("//"), F.concat(scheme, "href"))
-        .when(F.col("href").startswith("/"), F.concat(site, "href"))
-        .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), "href"))
-    )
-    return found.select("url", target.alias("target"))
+    return found.select("url", _absolute("url", "href").alias("target"))
 
 
 def judged_pages(pages: DataFrame, rules: Sequence[Rule] = RULES, redirects: DataFrame | None = None) -> DataFrame:

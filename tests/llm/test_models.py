@@ -61,7 +61,7 @@ def test_languages_of_held_out_texts(spark, sf001):
     found = language.document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet"), "doc_id")
     right = found.where("held_out and lang is not null").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
     assert right > 0.97
-    odd = spark.createDataFrame([(1, None), (2, "12 !"), (2, "12 !")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, "12 !"), (2, "12 !"), (3, "½"), (4, "² 12")], "doc_id long, text string")
     assert {r.lang_pred for r in language.identified(odd, odd.withColumn("lang", F.lit("en"))).collect()} == {"und"}
 
 
@@ -122,6 +122,15 @@ def test_packing_is_gapless_and_whole(spark):
     assert sizes.max() <= 1024 and len(sizes) <= 1.05 * out.length.sum() / 1024 + 1
 
 
+def test_links_are_read_as_html(spark):
+    pages = [
+        (1, "http://a.net/x/y/1", '<link rel="canonical" href="../z?a=1&amp;b=2">'), (2, "http://a.net/x/z?a=1&b=2", '<link rel=canonical href="http://b.com/de/1">'),
+        (3, "http://a.net/x", '<link rel="canonical" href="http://[bad">'),
+    ]
+    out = urls.judged_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.verdict for r in out} == {1: "block", 2: "block", 3: "allow"}
+
+
 def test_verdicts_follow_rules_and_redirects(spark):
     pages = [
         (1, "https://Shop.Example.org/es/x?q", ""), (2, "http://example.org/en/2", ""), (3, "//nowhere", None), (4, None, None),
