@@ -22,6 +22,10 @@ from starsight.llm.simhash import without_near_duplicates
 from starsight.llm.storage import read_table, stored
 
 
+# Bytes of a passage that may not repeat: over fifty words, even if they have three letters each.
+PASSAGE = 200
+
+
 def accept_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the classifier, fitted on the labels in ``folder``, takes for good."""
     return good_documents(docs, good_labels(read_table(spark, folder, "labels")))
@@ -38,8 +42,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the long passages that occur more than once."""
-    return without_repeats(docs)
+    """All documents, without passages of over fifty words that occur more than once; those with nothing else go."""
+    return without_repeats(docs, PASSAGE, drop_emptied=True)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
