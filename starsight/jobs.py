@@ -9,12 +9,14 @@ date use ``as_of`` (default: today's date in UTC). Each returns a lazy DataFrame
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsight.plans import approximate, baskets, customers, demand, exploration, history, modeling, profiling, quality, rankings, reports, segments, shares, trends
 from starsight.sinks import deliveries, suite, warehouse
+from starsight.sinks.quality import record_integrity_checks
 from starsight.sources import landing, read_star, read_table
 from starsight.streaming import jobs as streams
 from starsight.streaming import state
@@ -201,8 +203,12 @@ def report_products(spark: SparkSession, warehouse_dir: str, as_of: dt.date | No
     return reports.report_products(read_star(spark, warehouse_dir), as_of or today())
 
 
-def check_star_integrity(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return quality.check_star_integrity(read_star(spark, warehouse_dir))
+def check_star_integrity(
+    spark: SparkSession, warehouse_dir: str, database: str = "sales_checks", fail_on: Sequence[str] = ()
+) -> DataFrame:
+    """Stores the results with the run's time; raises if a check named in ``fail_on`` does not pass."""
+    stored = record_integrity_checks(read_star(spark, warehouse_dir), database, fail_on)
+    return stored.select("check_name", "failing_rows", "passed")
 
 
 def unmatched_keys(spark: SparkSession, warehouse_dir: str) -> DataFrame:

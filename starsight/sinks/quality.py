@@ -32,7 +32,7 @@ def record_integrity_checks(
         raise ValueError(f"unknown checks: {sorted(unknown)}")
     spark = star.sales.sparkSession
     ensure_database(spark, database)
-    run_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    run_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     results = check_star_integrity(star).select(F.lit(run_at).cast("timestamp").alias("run_at"), "*")
     results.write.mode("append").format("parquet").saveAsTable(f"{database}.{table}")
     stored = spark.table(f"{database}.{table}").where(F.col("run_at") == F.lit(run_at).cast("timestamp"))

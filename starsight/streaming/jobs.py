@@ -35,12 +35,12 @@ def read_landing_stream(spark: SparkSession, folder: str, pattern: str = "landin
     return reader.parquet(folder)
 
 
-def _upserting(agg: DataFrame, root: str, name: str) -> StreamingQuery:
+def _upserting(agg: DataFrame, root: str, name: str, slice_by: str | None = None) -> StreamingQuery:
     table = f"{root}/tables/{name}"
     return (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", f"{root}/checkpoints/{name}")
-        .foreachBatch(lambda batch, number: append_changes(batch, number, table))
+        .foreachBatch(lambda batch, number: append_changes(batch, number, table, slice_by))
         .trigger(availableNow=True)
         .start()
     )
@@ -94,7 +94,7 @@ def monthly_sales_stream(spark: SparkSession, lines: DataFrame, root: str) -> Da
 
 
 def daily_product_sales_stream(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    """Daily lines, sales and units per product; a late line amends its own day."""
+    """Daily lines, sales and units per product, stored in slices by day; a late line amends its own day."""
     daily = (
         lines.where(F.col("order_date").isNotNull())
         .groupBy("order_date", "product_key")
@@ -104,7 +104,7 @@ def daily_product_sales_stream(spark: SparkSession, lines: DataFrame, root: str)
             F.sum("quantity").alias("total_quantity"),
         )
     )
-    run_available(_upserting(daily, root, "daily_product_sales"))
+    run_available(_upserting(daily, root, "daily_product_sales", slice_by="order_date"))
     return _latest(
         spark, root, "daily_product_sales", ["order_date", "product_key"],
         "order_date date, product_key bigint, lines bigint, total_sales bigint, total_quantity bigint",

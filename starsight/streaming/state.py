@@ -43,13 +43,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def append_changes(batch: DataFrame, number: int, path: str) -> None:
+def append_changes(batch: DataFrame, number: int, path: str, slice_by: str | None = None) -> None:
     """Store the rows that micro-batch ``number`` changed, beside those of earlier batches.
 
-    A batch that runs again after a stop replaces its own rows only, so nothing that
+    With ``slice_by`` the table is sliced by that column first, so that a reader of few slices opens
+    only their files. A batch that runs again after a stop replaces its own rows only, so nothing that
     an earlier batch stored is ever rewritten or lost.
     """
-    batch.write.mode("overwrite").parquet(f"{path}/batch={number}")
+    if slice_by is None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={number}")
+        return
+    numbered = batch.withColumn("batch", F.lit(number).cast("bigint")).repartition(slice_by)
+    numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(slice_by, "batch").parquet(path)
 
 
 def latest_rows(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:

@@ -80,6 +80,8 @@ def test_monthly_sales_stream(spark, sf001, delivered):
 def test_daily_product_sales_stream(spark, sf001, delivered):
     out, _ = _run_in_parts(spark, delivered, "daily", lambda s, r: streams.daily_product_sales_stream(spark, s, r))
     assert_same(out, duck(sf001), DAILY_SQL)
+    slices = [f for f in out.inputFiles() if "/order_date=2023-05-05/" in f]
+    assert slices and all("/order_date=" in f for f in out.inputFiles())
 
 
 def test_customer_totals_stream(spark, sf001, delivered):
