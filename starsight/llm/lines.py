@@ -18,7 +18,7 @@ SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 # A word is known by 42 bits of its hash; the first 17 of them count how many lines hold it.
 TOKEN, BUCKET, RANK = 42, 17, 6
 # Rows of one word beyond which its lines are dealt to several groups, and rows sent along at a time.
-LARGE_GROUP, SENT = 8_000, 400_000
+LARGE_GROUP, SENT = 8_000, 200_000
 # A line's signature: each word flips one of 256 bits, so two lines differ in no more bits than words.
 BITS = ["bits0", "bits1", "bits2", "bits3"]
 # What each line sends to the group of every word in its prefix.
@@ -91,7 +91,7 @@ def _prefixes(documents: DataFrame, similarity: float) -> tuple[DataFrame, int]:
     rank = np.minimum(2 * np.log2(lines + 1), (1 << RANK) - 1).astype(WORD)
     groups = (lines // LARGE_GROUP + 1).astype(WORD)
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(partitions, int(lines.sum() * (1 - similarity)) // 1_000_000)
+    shards = max(partitions, int(lines.sum() * (1 - similarity)) // 500_000)
 
     def rows_of(docs: np.ndarray, hashes: np.ndarray, text: np.ndarray, line: np.ndarray, start: np.ndarray, token: np.ndarray) -> dict[str, np.ndarray]:
         words = np.diff(start, append=len(token))

@@ -20,7 +20,7 @@ ANCHOR = 64
 # Distinct stretches with one anchor beyond which their passages are counted one by one instead.
 LARGE_GROUP = 20_000
 # Bytes that one suffix array covers, about.
-SORTED = 1 << 20
+SORTED = 1 << 18
 END = 0xFF
 
 
