@@ -18,7 +18,7 @@ COSINE = 0.93
 SHARD = 8192
 # Links of a node on the upper layers (twice as many on the lowest), and the beam with which it is placed.
 LINKS, BEAM = 12, 40
-# Neighbourhoods that an audit looks at, and the share of a query's links that must be found on average.
+# Queries of either kind that an audit looks at, and the share of a query's links that must be found on average.
 AUDITED, RECALL = 300, 0.99
 LAST = (1 << 63) - 1
 
@@ -112,27 +112,36 @@ class SmallWorld:
         return np.concatenate(found)
 
 
-def _linked(graph: SmallWorld, queries: np.ndarray, cosine: float) -> dict[int, tuple[int, int]]:
-    """Queries with links to other vectors and their number of hits, by brute force: one of each neighbourhood, so that a large one hides no others."""
-    own, found = np.array_equal(graph.vectors, queries), {}
-    order = np.random.default_rng(2).permutation(len(queries))
-    for at in range(0, len(order), 1024):
-        some = order[at : at + 1024]
-        near = queries[some] @ graph.vectors.T >= cosine
-        hits = near.sum(axis=1)
-        for i in np.flatnonzero(hits > own):
-            found.setdefault(int(near[i].argmax()), (int(some[i]), int(hits[i])))
-        if len(found) >= AUDITED:
-            break
-    return found
+def _audit(graph: SmallWorld, queries: np.ndarray, cosine: float) -> list[tuple[np.ndarray, int]]:
+    """Queries that have links, each with its number of hits by brute force.
+
+    They are a fixed number of ``queries``, and as many made up from the graph's vectors, turned almost as far away
+    as a link allows: so there is something to find even where links are rare. One of each neighbourhood
+    counts, so that a large one hides no others.
+    """
+    random = np.random.default_rng(2)
+    asked = queries[random.permutation(len(queries))[:AUDITED]]
+    near = graph.vectors[random.permutation(len(graph.vectors))[:AUDITED]]
+    aside = random.normal(size=near.shape)
+    aside -= (aside * near).sum(axis=1)[:, None] * near
+    aside /= np.maximum(np.linalg.norm(aside, axis=1), 1e-300)[:, None]
+    turned = cosine + (1 - cosine) / 10
+    found: dict[int, tuple[np.ndarray, int]] = {}
+    own = np.array_equal(graph.vectors, queries)
+    for some, least in ((asked, 1 + own), (turned * near + np.sqrt(1 - turned**2) * aside, 1)):
+        linked = some @ graph.vectors.T >= cosine
+        hits = linked.sum(axis=1)
+        for i in np.flatnonzero(hits >= least):
+            found.setdefault(int(linked[i].argmax()), (some[i], int(hits[i])))
+    return list(found.values())
 
 
 def audited_search(graph: SmallWorld, queries: np.ndarray, cosine: float) -> list[np.ndarray]:
     """For each query the nodes within ``cosine``, with a beam that widens until an audit finds enough of each query's."""
-    audited = _linked(graph, queries, cosine).values()
+    audited = _audit(graph, queries, cosine)
     width = BEAM
     while width < len(graph.vectors):
-        if sum(len(graph.within(queries[i], cosine, width)) / hits for i, hits in audited) >= RECALL * len(audited):
+        if sum(len(graph.within(query, cosine, width)) / hits for query, hits in audited) >= RECALL * len(audited):
             return [graph.within(query, cosine, width) for query in queries]
         width *= 2
     return [np.flatnonzero(graph.vectors @ query >= cosine) for query in queries]
@@ -170,7 +179,8 @@ def embedding_links(vectors: DataFrame, cosine: float = COSINE) -> tuple[DataFra
     dealt = vectors.join(shards, ["label", "size"]).withColumn("shard", F.pmod(F.xxhash64("node"), F.col("shards")).cast("int"))
     dealt = stored(dealt, "vectors")
     shard = ["label", "size", "shard"]
-    graphs = stored(dealt.groupBy(shard).applyInPandas(_graph, "label int, size int, shard int, shards int, graph binary"), "graphs")
+    label = vectors.schema["label"].dataType.simpleString()
+    graphs = stored(dealt.groupBy(shard).applyInPandas(_graph, f"label {label}, size int, shard int, shards int, graph binary"), "graphs")
     every = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
 
     def search(graph: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:

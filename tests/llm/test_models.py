@@ -98,6 +98,22 @@ def test_a_large_group_hides_no_lost_pairs():
     assert [len(hits) for hits in found] == [300] * 300 + [2] * 60
 
 
+def test_rare_links_are_found_under_text_labels(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD", 1500)
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(3000, 32))
+    # Made-up pairs at a cosine of about 0.95; all other vectors lie far apart.
+    vectors[1500:1560] = vectors[:60] + rng.normal(size=(60, 32)) * 0.33
+    rows = [(i, v.tolist(), "only") for i, v in enumerate(vectors)]
+    schema = "vec_id long, embedding array<double>, label string"
+    got = {r.vec_id: r for r in neighbours.similar_embeddings(spark.createDataFrame(rows, schema)).where("n_links > 0").collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    first, second = np.nonzero(np.triu(unit @ unit.T >= 0.93, 1))
+    assert len(first) > 30 and set(got) <= set(first) | set(second)
+    assert sum(got[b].component_id == a for a, b in zip(first, second) if b in got) >= 0.95 * len(first)
+    assert neighbours.similar_embeddings(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_pieces_equal_the_library(spark):
     model = sentencepiece.SentencePieceProcessor(model_file=vocabulary("piece_bpe_32k.model"))
     out = pieces.encoded(spark.createDataFrame(TEXTS, "doc_id long, text string"), vocabulary("piece_bpe_32k.model")).collect()
