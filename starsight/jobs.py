@@ -14,9 +14,10 @@ from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsight.plans import approximate, baskets, customers, demand, exploration, history, modeling, profiling, quality, rankings, reports, segments, shares, trends
-from starsight.sinks import deliveries, suite, warehouse
+from starsight.plans import approximate, baskets, customers, daily, demand, exploration, history, modeling, profiling, quality, rankings, records, reports, segments, shares, trends
+from starsight.sinks import deliveries, retention, suite, warehouse
 from starsight.sinks.quality import record_integrity_checks
+from starsight.sinks.tables import refresh_table
 from starsight.sources import landing, read_star, read_table
 from starsight.streaming import jobs as streams
 from starsight.streaming import state
@@ -230,6 +231,7 @@ REPORT_DATABASE = "sales_reports"
 MERGE_DATABASE = "sales_merged"
 SUITE_DATABASE = "sales_analyses"
 UPDATE_DATABASE = "sales_updated"
+RETENTION_DATABASE = "sales_retained"
 
 
 def _lines(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -281,6 +283,22 @@ def customer_version_history(spark: SparkSession, warehouse_dir: str, database:
     return deliveries.keep_customer_versions(spark, customers, _lines(spark, warehouse_dir), database or database_of(UPDATE_DATABASE, warehouse_dir))
 
 
+def wide_sales_table(spark: SparkSession, warehouse_dir: str, database: str = REPORT_DATABASE) -> DataFrame:
+    """Replaces the table ``wide_sales`` and returns it."""
+    refresh_table(records.wide_sales_table(read_star(spark, warehouse_dir)), database, "wide_sales")
+    return spark.table(f"{database}.wide_sales")
+
+
+def erase_inactive_customers(
+    spark: SparkSession, warehouse_dir: str, keep_months: int = 24, as_of: dt.date | None = None, database: str | None = None
+) -> DataFrame:
+    """The first run starts from the folder's tables, later ones from what the run before left; ``as_of`` defaults to the latest order."""
+    database = database or database_of(RETENTION_DATABASE, warehouse_dir)
+    star = read_star(spark, warehouse_dir)
+    retention.open_customer_records(star.customers, read_table(spark, warehouse_dir, "customer_report_history"), database)
+    return retention.erase_inactive_customers(star.sales, database, keep_months, as_of)
+
+
 # Published views, history slices and the suite --------------------------------
 
 
@@ -341,6 +359,22 @@ def product_yearly_share(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return shares.product_yearly_share(read_star(spark, warehouse_dir))
 
 
+def sales_change_drivers(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return shares.sales_change_drivers(read_star(spark, warehouse_dir))
+
+
+def sales_by_status_at_order(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return history.sales_by_status_at_order(read_star(spark, warehouse_dir), read_table(spark, warehouse_dir, "customer_report_history"))
+
+
+def active_customers_daily(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return daily.active_customers_daily(read_star(spark, warehouse_dir))
+
+
+def open_orders_daily(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return daily.open_orders_daily(read_star(spark, warehouse_dir))
+
+
 # Customer behaviour and approximate measures -----------------------------------
 
 

@@ -1,4 +1,4 @@
-"""Customers over time: versions of their records, changes between stored reports, and reports for past years."""
+"""Customers over time: versions of their records, changes between stored reports, sales by earlier status, and reports for past years."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsight.functions import full_name, month_diff, year_diff
+from starsight.functions import full_name, month_diff, month_start, year_diff
 from starsight.plans.reports import finished_customer_report
 from starsight.sources import CUSTOMERS, Star, accepted_rows
 
@@ -71,6 +71,30 @@ def customer_status_changes(history: DataFrame, from_date: dt.date | None = None
     return both.where(F.col("_old") & F.col("_new") & changed).select("customer_key", *columns)
 
 
+def sales_by_status_at_order(star: Star, history: DataFrame) -> DataFrame:
+    """Monthly sales, orders and customers by the spending status that customers had before they ordered.
+
+    The status is that of the latest stored report dated before the order that has the customer; NULL if there is none. Of
+    several rows on a date the least status counts.
+    """
+    known = history.where("customer_key is not null").groupBy("customer_key", "snapshot_date").agg(F.min("customer_status").alias("status"))
+    before = F.lag(F.struct("status")).over(Window.partitionBy("customer_key").orderBy("snapshot_date"))
+    # One row per customer, with the dates on which the status changed: a line then finds its own without a range join.
+    changes = known.withColumn("before", before).where(~F.col("before").eqNullSafe(F.struct("status")))
+    statuses = changes.groupBy("customer_key").agg(F.sort_array(F.collect_list(F.struct("snapshot_date", "status"))).alias("statuses"))
+    orders = (
+        star.sales.where("order_date is not null")
+        .groupBy("customer_key", "order_date", "order_number")
+        .agg(F.sum("sales_amount").alias("sales"))
+        .join(statuses, "customer_key", "left")
+    )
+    earlier = F.filter("statuses", lambda s: s["snapshot_date"] < F.col("order_date"))
+    status = F.try_element_at(earlier, F.lit(-1))["status"]
+    return orders.groupBy(month_start("order_date").alias("order_month"), status.alias("customer_status")).agg(
+        F.sum("sales").alias("total_sales"), F.count_distinct("order_number").alias("total_orders"), F.count_distinct("customer_key").alias("total_customers")
+    )
+
+
 def customer_reports_by_year(star: Star, min_months: int = 12, vip_spend: int = 5000) -> DataFrame:
     """The customer report as it would have read on 31 December of every year with sales, and of those between.
 
@@ -131,3 +155,11 @@ SELECT o.customer_key, o.customer_status AS old_customer_status, n.customer_stat
 FROM s o JOIN s n ON o.customer_key = n.customer_key AND NOT o.latest AND n.latest
 WHERE o.customer_status <> n.customer_status OR o.age_status <> n.age_status
 """
+
+SALES_BY_STATUS_AT_ORDER_SQL = """
+WITH h AS (SELECT customer_key, snapshot_date, min(customer_status) AS customer_status FROM customer_report_history GROUP BY ALL)
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, h.customer_status, CAST(sum(sales_amount) AS BIGINT) AS total_sales,
+       count(DISTINCT order_number) AS total_orders, count(DISTINCT f.customer_key) AS total_customers
+FROM fact_sales f ASOF LEFT JOIN h ON f.customer_key = h.customer_key AND f.order_date > h.snapshot_date
+WHERE order_date IS NOT NULL GROUP BY ALL
+"""

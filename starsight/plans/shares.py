@@ -1,4 +1,4 @@
-"""Where sales and profit come from: subtotals at every level, shares within a whole, and margins."""
+"""Where sales and profit come from: subtotals at every level, shares within a whole, margins, and what drives changes."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsight.functions import int_div
 from starsight.operators import sums_before, totals_by_dimension, whole, with_dimension
 from starsight.sources import Star
 
@@ -127,6 +128,51 @@ def product_yearly_share(star: Star) -> DataFrame:
     )
 
 
+def sales_change_drivers(star: Star) -> DataFrame:
+    """How much of each category's change in sales since the year before came from units sold, and how much from prices.
+
+    Each year with sales is compared with the nearest earlier one. A product's change in units is valued at its
+    average price in the earlier year (truncated); the rest of its change is due to prices. Products sold
+    in only one of the years are all volume. Products are known by category and name.
+    """
+    dated = star.sales.where("order_date is not null")
+    yearly = totals_by_dimension(
+        dated,
+        star.products,
+        "product_key",
+        ["category", "product_name"],
+        [("sales", "sum", "sales_amount"), ("units", "sum", "quantity")],
+        fact_by=[F.year("order_date").alias("order_year")],
+    )
+    # At most one entry per calendar year.
+    years = dated.agg(F.sort_array(F.collect_set(F.year("order_date")))).scalar()
+    following = F.get(F.filter("years", lambda year: year > F.col("order_year")), F.lit(0))
+    measures = ["sales", "units", "sales_before", "units_before"]
+
+    def counted(year: Column, *values: Column) -> Column:
+        # Wide enough for the product of two totals.
+        return F.struct(year.alias("order_year"), *[F.coalesce(v, F.lit(0)).cast("decimal(19,0)").alias(m) for v, m in zip(values, measures)])
+
+    sales, units, none = F.col("sales"), F.col("units"), F.lit(0)
+    entries = F.array(counted(F.col("order_year"), sales, units, none, none), counted(following, none, none, sales, units))
+    both = (
+        yearly.withColumn("years", years)
+        .select("category", "product_name", F.get("years", F.lit(0)).alias("first_year"), F.inline(entries))
+        .where(F.col("order_year") > F.col("first_year"))
+        .groupBy("order_year", "category", "product_name")
+        .agg(*[F.sum(m).cast("decimal(19,0)").alias(m) for m in measures])
+    )
+    change = (sales - F.col("sales_before")).cast("bigint")
+    at_old_price = int_div((units - F.col("units_before")).cast("decimal(19,0)") * F.col("sales_before"), "units_before")
+    split = both.withColumn("volume", F.when((units == 0) | (F.col("units_before") == 0), change).otherwise(at_old_price)).withColumn("change", change)
+    return split.groupBy("order_year", "category").agg(
+        F.sum("sales").cast("bigint").alias("current_sales"),
+        F.sum("sales_before").cast("bigint").alias("previous_sales"),
+        F.sum("volume").alias("volume_effect"),
+        F.sum(F.col("change") - F.col("volume")).alias("price_effect"),
+    )
+
+
 SALES_CUBE_SQL = """
 SELECT year(order_date) AS order_year, c.country, p.category,
        grouping(year(order_date)) = 1 AS all_years, grouping(c.country) = 1 AS all_countries, grouping(p.category) = 1 AS all_categories,
@@ -177,3 +223,19 @@ WITH y AS (
 )
 SELECT *, share - previous_share AS share_change FROM p
 """
+
+SALES_CHANGE_DRIVERS_SQL = """
+WITH l AS (
+  SELECT year(order_date) AS y, category, product_name, sales_amount, quantity
+  FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key WHERE order_date IS NOT NULL
+), years AS (SELECT y, lag(y) OVER (ORDER BY y) AS before FROM (SELECT DISTINCT y FROM l)),
+t AS (
+  SELECT years.y AS order_year, category, product_name,
+         coalesce(sum(sales_amount) FILTER (l.y = years.y), 0) AS s, coalesce(sum(quantity) FILTER (l.y = years.y), 0) AS q,
+         coalesce(sum(sales_amount) FILTER (l.y = before), 0) AS s0, coalesce(sum(quantity) FILTER (l.y = before), 0) AS q0
+  FROM years JOIN l ON l.y IN (years.y, before) WHERE before IS NOT NULL GROUP BY ALL
+), v AS (SELECT *, CASE WHEN q = 0 OR q0 = 0 THEN s - s0 ELSE (q - q0) * s0 // q0 END AS volume FROM t)
+SELECT order_year, category, CAST(sum(s) AS BIGINT) AS current_sales, CAST(sum(s0) AS BIGINT) AS previous_sales,
+       CAST(sum(volume) AS BIGINT) AS volume_effect, CAST(sum(s - s0 - volume) AS BIGINT) AS price_effect
+FROM v GROUP BY ALL
+"""
