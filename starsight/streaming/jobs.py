@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from starsight.functions import int_div, month_start
 from starsight.sources import SALES, accepted_rows
@@ -19,20 +20,22 @@ from starsight.sources.schemas import LANDING_SCHEMA, SALES_SCHEMA
 from starsight.streaming.state import append_changes, latest_rows, path_exists, replace_table, run_available, stream_root
 
 
-def read_fact_stream(spark: SparkSession, folder: str, pattern: str = "fact_sales*.parquet", max_files: int | None = None) -> DataFrame:
-    """Order lines arriving as Parquet files matching ``pattern`` in ``folder``."""
-    reader = spark.readStream.schema(SALES_SCHEMA).option("pathGlobFilter", pattern)
+def _read_arriving(spark: SparkSession, schema: StructType, folder: str, pattern: str, max_files: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # The pattern is part of the path: a filter on file names would miss the part files of a table stored as a folder.
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
+
+
+def read_fact_stream(spark: SparkSession, folder: str, pattern: str = "fact_sales*.parquet", max_files: int | None = None) -> DataFrame:
+    """Order lines arriving in ``folder`` as Parquet files, or folders of them, whose names match ``pattern``."""
+    return _read_arriving(spark, SALES_SCHEMA, folder, pattern, max_files)
 
 
 def read_landing_stream(spark: SparkSession, folder: str, pattern: str = "landing_lines*.parquet", max_files: int | None = None) -> DataFrame:
-    """Delivered file lines arriving as Parquet files matching ``pattern`` in ``folder``."""
-    reader = spark.readStream.schema(LANDING_SCHEMA).option("pathGlobFilter", pattern)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    """Delivered file lines arriving in ``folder`` as Parquet files, or folders of them, whose names match ``pattern``."""
+    return _read_arriving(spark, LANDING_SCHEMA, folder, pattern, max_files)
 
 
 def _upserting(agg: DataFrame, root: str, name: str, slice_by: str | None = None) -> StreamingQuery:

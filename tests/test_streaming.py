@@ -107,3 +107,14 @@ def test_load_sales_stream(spark, sf001):
         out = streams.load_sales_stream(spark, streams.read_landing_stream(spark, folder, max_files=1), root)
     out = streams.load_sales_stream(spark, streams.read_landing_stream(spark, folder), root)
     assert_same(out, duck(sf001), landing.LOAD_SALES_SQL)
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="starsight-folders-")
+    for name in ("fact_sales", "landing_lines"):
+        read_table(spark, sf001, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    star = read_star(spark, sf001)
+    facts, root = streams.read_fact_stream(spark, folder), stream_root(spark, "folders", folder)
+    assert_same(streams.monthly_sales_stream(spark, facts, root), duck(sf001), MONTHLY_SQL)
+    assert_same(streams.kpi_summary_stream(spark, facts, star.customers, star.products, root), duck(sf001), exploration.KPI_SUMMARY_SQL)
+    assert_same(streams.load_sales_stream(spark, streams.read_landing_stream(spark, folder), root), duck(sf001), landing.LOAD_SALES_SQL)
