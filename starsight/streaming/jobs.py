@@ -75,7 +75,8 @@ def _table(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
     path = f"{root}/tables/{name}"
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    # With its schema given, a table that has received no file yet reads as empty.
+    return spark.read.schema(schema).parquet(path)
 
 
 def _latest(spark: SparkSession, root: str, name: str, keys: list[str], schema: str) -> DataFrame:

@@ -118,3 +118,9 @@ def test_streams_read_tables_stored_as_folders(spark, sf001):
     assert_same(streams.monthly_sales_stream(spark, facts, root), duck(sf001), MONTHLY_SQL)
     assert_same(streams.kpi_summary_stream(spark, facts, star.customers, star.products, root), duck(sf001), exploration.KPI_SUMMARY_SQL)
     assert_same(streams.load_sales_stream(spark, streams.read_landing_stream(spark, folder), root), duck(sf001), landing.LOAD_SALES_SQL)
+
+
+def test_loading_before_any_file_arrives(spark):
+    folder = tempfile.mkdtemp(prefix="starsight-empty-")
+    out = streams.load_sales_stream(spark, streams.read_landing_stream(spark, folder), stream_root(spark, "empty", folder))
+    assert out.count() == 0
