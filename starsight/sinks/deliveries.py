@@ -7,11 +7,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starsight.operators.reuse import materialized
 from starsight.plans.history import customer_versions
 from starsight.plans.reports import report_customers
-from starsight.sinks.tables import ensure_database, overwrite_slice, refresh_table
+from starsight.sinks.tables import ensure_database, open_table, overwrite_slice, refresh_table
 from starsight.sinks.warehouse import QUARANTINE_TABLE, merge_deliveries
 from starsight.sources import CUSTOMERS, KINDS, PRODUCTS, SALES, Star, accepted_rows
 from starsight.sources.files import read_delivered_lines
@@ -53,8 +54,7 @@ def open_warehouse(star: Star, database: str) -> None:
 
 def _loads(spark: SparkSession, database: str) -> list[str]:
     """The loads whose sales are in place: one per run that brought new files."""
-    if not spark.catalog.tableExists(f"{database}.{SALES.table}"):
-        return []
+    open_table(spark, database, SALES.table, StructType([*SALES.schema, StructField("load_id", StringType())]), "load_id")
     slices = spark.sql(f"SHOW PARTITIONS `{database}`.`{SALES.table}`").collect()
     return [row.partition.split("=", 1)[1] for row in slices]
 
@@ -74,10 +74,9 @@ def append_new_sales(spark: SparkSession, lines: DataFrame, database: str) -> st
     """
     delivered = file_contents(lines.where(F.col("file_name").startswith(SALES.prefix)))
     new = delivered.groupBy("content").agg(F.min("file_name").alias("file_name"))
-    if spark.catalog.tableExists(f"{database}.{LOAD_LOG}"):
-        log = spark.table(f"{database}.{LOAD_LOG}")
-        new = new.join(log.where(F.col("load_id").isin(_loads(spark, database))), "content", "left_anti")
-    new = materialized(new)
+    open_table(spark, database, LOAD_LOG, new.withColumn("load_id", F.lit("")).schema)
+    log = spark.table(f"{database}.{LOAD_LOG}")
+    new = materialized(new.join(log.where(F.col("load_id").isin(_loads(spark, database))), "content", "left_anti"))
     if new.isEmpty():
         return None
     load_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}_{uuid.uuid4().hex[:8]}"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsight.plans.quality import CHECK_NAMES, check_star_integrity
-from starsight.sinks.tables import ensure_database
+from starsight.sinks.tables import open_table
 from starsight.sources import Star
 
 HISTORY_TABLE = "integrity_check_history"
@@ -31,9 +31,9 @@ def record_integrity_checks(
     if unknown:
         raise ValueError(f"unknown checks: {sorted(unknown)}")
     spark = star.sales.sparkSession
-    ensure_database(spark, database)
     run_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     results = check_star_integrity(star).select(F.lit(run_at).cast("timestamp").alias("run_at"), "*")
+    open_table(spark, database, table, results.schema)
     results.write.mode("append").format("parquet").saveAsTable(f"{database}.{table}")
     stored = spark.table(f"{database}.{table}").where(F.col("run_at") == F.lit(run_at).cast("timestamp"))
     failing = [

@@ -15,12 +15,14 @@ from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starsight.plans import exploration, rankings, reports, segments, trends
-from starsight.sinks.tables import ensure_database, refresh_table
+from starsight.sinks.tables import ensure_database, open_table, refresh_table
 from starsight.sources import Star
 
 PROGRESS_TABLE = "analysis_suite_progress"
+PROGRESS_COLUMNS = "run_id string, analysis_name string, row_count bigint, finished_at timestamp"
 
 
 def suite_analyses(as_of: dt.date) -> dict[str, Callable[[Star], DataFrame]]:
@@ -65,13 +67,12 @@ def suite_analyses(as_of: dt.date) -> dict[str, Callable[[Star], DataFrame]]:
 
 def _finished(spark: SparkSession, database: str, run_id: str) -> dict[str, int]:
     """Analyses stored since the last complete run with ``run_id``, and their row counts."""
-    if not spark.catalog.tableExists(f"{database}.{PROGRESS_TABLE}"):
-        return {}
+    open_table(spark, database, PROGRESS_TABLE, StructType.fromDDL(PROGRESS_COLUMNS))
     progress = spark.table(f"{database}.{PROGRESS_TABLE}").where(F.col("run_id") == run_id)
     # A record without a name closes a complete run.
     closed = progress.where("analysis_name IS NULL").agg(F.max("finished_at").alias("closed"))
     open_run = progress.join(F.broadcast(closed), (F.col("finished_at") > F.col("closed")) | F.col("closed").isNull())
-    return {r.analysis_name: r.row_count for r in open_run.collect()}
+    return {r.analysis_name: r.row_count for r in open_run.collect() if spark.catalog.tableExists(f"{database}.{r.analysis_name}")}
 
 
 def run_analysis_suite(
@@ -96,7 +97,7 @@ def run_analysis_suite(
 
     def record(name: str | None, rows: int | None) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = spark.createDataFrame([(run_id, name, rows, now)], "run_id string, analysis_name string, row_count bigint, finished_at timestamp")
+        row = spark.createDataFrame([(run_id, name, rows, now)], PROGRESS_COLUMNS)
         row.write.mode("append").format("parquet").saveAsTable(f"{database}.{PROGRESS_TABLE}")
 
     errors = []

@@ -13,8 +13,10 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def ensure_database(spark: SparkSession, database: str) -> str:
@@ -54,6 +56,29 @@ def register_parquet(spark: SparkSession, database: str, table: str, path: str)
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
 
+def open_table(spark: SparkSession, database: str, table: str, schema: StructType, slice_column: str | None = None) -> None:
+    """Create ``database.table`` unless it exists, partitioned by ``slice_column`` if given.
+
+    A catalog kept in memory forgets its tables when the session ends, while their
+    files stay. Such a folder becomes the table again, with all rows it holds.
+    """
+    ensure_database(spark, database)
+    name = f"`{database}`.`{table}`"
+    if spark.catalog.tableExists(f"{database}.{table}"):
+        return
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    slices = f"PARTITIONED BY (`{slice_column}`)" if slice_column else ""
+    create = f"CREATE TABLE {name} ({columns}) USING parquet {slices}"
+    try:
+        spark.sql(create)
+    except PySparkException as error:
+        if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+            raise
+        spark.sql(f"{create} LOCATION '{ensure_database(spark, database)}/{table}'")
+        if slice_column:
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+
+
 def overwrite_slice(df: DataFrame, database: str, table: str, slice_column: str, value: dt.date | str) -> None:
     """Make ``df`` the slice ``value`` of a table partitioned by ``slice_column``, a date or text.
 
@@ -61,11 +86,8 @@ def overwrite_slice(df: DataFrame, database: str, table: str, slice_column: str,
     whatever the session's overwrite mode. The table is created on first use.
     """
     spark = df.sparkSession
-    ensure_database(spark, database)
     rows = df.drop(slice_column)
-    if not spark.catalog.tableExists(f"{database}.{table}"):
-        empty = rows.limit(0).withColumn(slice_column, F.lit(value))
-        empty.write.partitionBy(slice_column).format("parquet").saveAsTable(f"{database}.{table}")
+    open_table(spark, database, table, rows.limit(0).withColumn(slice_column, F.lit(value)).schema, slice_column)
     literal = f"DATE'{value.isoformat()}'" if isinstance(value, dt.date) else f"'{value}'"
     spark.sql(
         f"INSERT OVERWRITE TABLE `{database}`.`{table}` PARTITION (`{slice_column}` = {literal}) SELECT * FROM {{rows}}",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starsight import jobs
 from starsight.plans import exploration, reports
 from starsight.sinks import suite, warehouse
+from starsight.sinks.tables import ensure_database
 from starsight.sources import Star, landing, read_star, read_table
 from tests.compare import assert_same, duck
 
@@ -124,6 +125,17 @@ def test_snapshots_replace_only_their_slice(spark, sf0001, kind):
     assert {r.snapshot_date: r["count"] for r in history.groupBy("snapshot_date").count().collect()} == {AS_OF: len(first), earlier: len(other)}
 
 
+@pytest.mark.parametrize("kind", ["customer", "product"])
+def test_snapshots_join_slices_that_the_catalog_has_forgotten(spark, sf0001, kind):
+    db, earlier = _db(), dt.date(2024, 6, 1)
+    star = read_star(spark, sf0001)
+    old = getattr(reports, f"report_{kind}s")(star, earlier)
+    old.write.parquet(f"{ensure_database(spark, db)}/{kind}_report_history/snapshot_date={earlier}")
+    first = getattr(warehouse, f"snapshot_{kind}_report")(star, AS_OF, db).count()
+    history = spark.table(f"{db}.{kind}_report_history")
+    assert {r.snapshot_date: r["count"] for r in history.groupBy("snapshot_date").count().collect()} == {AS_OF: first, earlier: old.count()}
+
+
 def test_suite_redoes_only_what_failed_and_then_everything(spark, sf0001, monkeypatch):
     db, calls = _db(), []
     star = read_star(spark, sf0001)
