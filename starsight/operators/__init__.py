@@ -11,6 +11,7 @@ from starsight.operators.ranking import (
     values_below,
 )
 from starsight.operators.reuse import materialized
+from starsight.operators.spread import tasks_for
 from starsight.operators.windows import running, whole
 
 __all__ = [
@@ -21,6 +22,7 @@ __all__ = [
     "quintile_score",
     "sums_before",
     "running",
+    "tasks_for",
     "top_n",
     "top_n_per_group",
     "top_n_ranked",

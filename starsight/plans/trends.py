@@ -23,7 +23,7 @@ from starsight.functions import (
     year_start,
     year_text,
 )
-from starsight.operators import running, totals_by_dimension, whole, with_dimension
+from starsight.operators import running, tasks_for, totals_by_dimension, whole, with_dimension
 from starsight.sources import Star
 
 
@@ -187,21 +187,21 @@ def country_monthly_sales(star: Star) -> DataFrame:
     """Monthly sales, units and distinct orders per customer country.
 
     The fact is reduced to (customer_key, month, order_number) rows with their sums
-    before the join, which keeps the distinct order count exact when several keys
-    share a country.
+    before the join, and to (month, country, order_number) rows after it, which keeps the distinct
+    order count exact when several keys share a country. Both are dealt to tasks of bounded size.
     """
-    per_order = (
-        _dated(star)
-        .groupBy("customer_key", month_start("order_date").alias("month"), "order_number")
-        .agg(F.sum("sales_amount").alias("sales_amount"), F.sum("quantity").alias("quantity"))
-    )
+    tasks = tasks_for(star.sales)
+    sums = [F.sum("sales_amount").alias("sales_amount"), F.sum("quantity").alias("quantity")]
+    lines = _dated(star).select("customer_key", month_start("order_date").alias("month"), "order_number", "sales_amount", "quantity")
+    per_order = lines.repartition(tasks, "customer_key", "month", "order_number").groupBy("customer_key", "month", "order_number").agg(*sums)
     joined = with_dimension(per_order, star.customers, "customer_key", ["country"])
+    once = joined.repartition(tasks, "month", "country", "order_number").groupBy("month", "country", "order_number").agg(*sums)
     return (
-        joined.groupBy("month", "country")
+        once.groupBy("month", "country")
         .agg(
             F.sum("sales_amount").alias("total_sales"),
             F.sum("quantity").alias("total_quantity"),
-            F.count_distinct("order_number").alias("total_orders"),
+            F.count("order_number").alias("total_orders"),
         )
         .orderBy("month", F.asc_nulls_first("country"))
     )
