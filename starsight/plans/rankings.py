@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsight.operators import top_n, top_n_per_group, top_n_ranked, totals_by_dimension, with_dimension
+from starsight.operators import tasks_for, top_n, top_n_per_group, top_n_ranked, totals_by_dimension, with_dimension
 from starsight.sources import Star
 
 _REVENUE = [("revenue", "sum", "sales_amount")]
@@ -78,12 +78,14 @@ def customers_fewest_orders(star: Star, n: int = 3) -> DataFrame:
     A group (customer_id, first_name, last_name) may span several customer keys
     (all unmatched lines form one group), so orders are counted from distinct
     (customer_key, order_number) pairs, which the fact is reduced to before the join.
+    Pairs are dealt to tasks of bounded size.
     """
-    pairs = star.sales.select("customer_key", "order_number").distinct()
-    joined = with_dimension(pairs, star.customers, "customer_key", ["customer_id", "first_name", "last_name"])
-    counted = joined.groupBy("customer_id", "first_name", "last_name").agg(
-        F.count_distinct("order_number").alias("no_of_orders")
-    )
+    tasks = tasks_for(star.sales)
+    pairs = star.sales.select("customer_key", "order_number").repartition(tasks, "customer_key", "order_number").distinct()
+    group = ["customer_id", "first_name", "last_name"]
+    joined = with_dimension(pairs, star.customers, "customer_key", group).select(*group, "order_number")
+    once = joined.repartition(tasks, *group, "order_number").distinct()
+    counted = once.groupBy(*group).agg(F.count("order_number").alias("no_of_orders"))
     order = [F.asc("no_of_orders")] + [F.asc_nulls_first(k) for k in ("customer_id", "first_name", "last_name")]
     return top_n(counted, order, n)
 

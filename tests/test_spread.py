@@ -7,12 +7,13 @@ import datetime as dt
 import pytest
 
 from starsight.operators import spread
-from starsight.plans import trends
+from starsight.plans import rankings, trends
 from starsight.sources import Star
 from starsight.sources.schemas import TABLE_SCHEMAS
 
 ANALYSES = {
     "country_monthly_sales": trends.country_monthly_sales,
+    "customers_fewest_orders": rankings.customers_fewest_orders,
 }
 
 
