@@ -29,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsight.operators.spread import tasks_for
+
 # Name under which the fact's own copy of the join key survives a dimension join.
 FACT_KEY = "_fact_key"
 
@@ -100,32 +102,31 @@ def aggregate_by_dimension_row(
 
     The result equals grouping the left-joined lines directly -- a line matching
     two identical dimension rows counts twice in sums and once in distinct
-    counts -- but the fact is read once and never joined:
+    counts -- but the fact is never joined:
 
-    * every line becomes one entry with its additive measures and one per value to be counted, and
-      entries are aggregated per key and value, which spreads a hot key over as many tasks as it has values;
+    * additive measures are aggregated per key;
+    * values to be counted are reduced to distinct (key, value) pairs, which spreads a hot key over as many
+      tasks as it has values, and dealt to tasks of bounded size (see :func:`tasks_for`), since there can be nearly as many pairs as lines;
     * only then are keys looked up. Those of no dimension row fall together, and so do their
       values, so that each counts once in the unmatched group.
     """
     derived = derived or {c: F.col(c) for c in dim_columns}
     additive = [(name, kind, column) for name, kind, column in measures if kind != "distinct"]
     counted = [(name, column) for name, kind, column in measures if kind == "distinct"]
-    inputs = {name: F.lit(1) if column is None else F.when(F.col(column).isNotNull(), 1) if kind == "count" else F.col(column) for name, kind, column in additive}
-    empty = lines.select(*[value.alias(name) for name, value in inputs.items()]).dtypes
-
-    def entry(of: str, value: Column, filled: bool) -> Column:
-        return F.struct(F.lit(of).alias("_of"), value.cast("string").alias("_value"), *[(inputs[n] if filled else F.lit(None)).cast(t).alias(n) for n, t in empty])
-
-    entries = [entry("", F.lit(""), True), *[entry(name, F.col(column), False) for name, column in counted]]
-    first = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
-    once = [first[kind](name).alias(name) for name, kind, _ in additive]
-    per_key = lines.select(F.col(key).alias("_key"), F.inline(F.array(*entries))).where("_value is not null").groupBy("_key", "_of", "_value").agg(*once)
+    first = {"sum": F.sum, "min": F.min, "max": F.max, "count": lambda c: F.count(F.lit(1) if c is None else c)}
+    per_key = lines.groupBy(F.col(key).alias("_key")).agg(*[first[kind](column).alias(name) for name, kind, column in additive])
 
     rows = dim.select(key, *dim_columns).where(F.col(key).isNotNull())
     known = rows.select(F.col(key).alias("_known")).distinct()
-    matched = per_key.join(known, F.col("_key") == F.col("_known"), "left").groupBy("_known", "_of", "_value").agg(*once)
-    totals = matched.groupBy("_known").agg(*once, *[F.count_if(F.col("_of") == name).alias(name) for name, _ in counted])
-    counts = [n for n, kind, _ in additive if kind == "count"]
-    totals = totals.fillna(0, counts) if counts else totals
+    looked_up = F.col("_key") == F.col("_known")
+    totals = per_key.join(known, looked_up, "left").groupBy("_known").agg(*[_COMBINE[kind](name).alias(name) for name, kind, _ in additive])
+    tasks = tasks_for(lines) if counted else 0
+    for name, column in counted:
+        pairs = lines.select(F.col(key).alias("_key"), F.col(column).alias("_value")).where("_value is not null")
+        pairs = pairs.repartition(tasks, "_key", "_value").distinct()
+        matched = pairs.join(known, looked_up, "left").select("_known", "_value").repartition(tasks, "_known", "_value").distinct()
+        totals = totals.unionByName(matched.groupBy("_known").agg(F.count("_value").alias(name)), allowMissingColumns=True)
+    totals = totals.groupBy("_known").agg(*[_COMBINE[kind](name).alias(name) for name, kind, _ in measures])
+    totals = totals.fillna(0, [name for name, _ in counted]) if counted else totals
     joined = totals.join(rows, F.col("_known") == F.col(key), "left")
     return joined.groupBy(key, *[expr.alias(name) for name, expr in derived.items()]).agg(*[_COMBINE[kind](name).alias(name) for name, kind, _ in measures])

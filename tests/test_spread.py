@@ -7,13 +7,15 @@ import datetime as dt
 import pytest
 
 from starsight.operators import spread
-from starsight.plans import rankings, trends
+from starsight.plans import rankings, reports, trends
 from starsight.sources import Star
 from starsight.sources.schemas import TABLE_SCHEMAS
 
 ANALYSES = {
     "country_monthly_sales": trends.country_monthly_sales,
     "customers_fewest_orders": rankings.customers_fewest_orders,
+    "report_customers": lambda star: reports.report_customers(star, dt.date(2025, 1, 1)),
+    "report_products": lambda star: reports.report_products(star, dt.date(2025, 1, 1)),
 }
 
 
