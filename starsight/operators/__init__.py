@@ -11,13 +11,14 @@ from starsight.operators.ranking import (
     values_below,
 )
 from starsight.operators.reuse import materialized
-from starsight.operators.spread import tasks_for
+from starsight.operators.spread import looked_up, tasks_for
 from starsight.operators.windows import running, whole
 
 __all__ = [
     "FACT_KEY",
     "aggregate_by_dimension_row",
     "count_below",
+    "looked_up",
     "materialized",
     "quintile_score",
     "sums_before",

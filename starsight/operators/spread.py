@@ -3,6 +3,8 @@
 A task that groups rows keeps every key it meets in memory. After a shuffle, Spark joins small
 partitions up to a size in compressed bytes, and order numbers compress so well that such a task can get
 millions of keys. Rows that are dealt to a given number of tasks stay apart.
+
+The same holds for a join that sorts both sides. One that hashes the smaller side lets the lines pass.
 """
 
 from __future__ import annotations
@@ -11,8 +13,15 @@ from pyspark.sql import DataFrame
 
 # Lines whose keys one task groups, about.
 LINES_PER_TASK = 500_000
+# Rows up to which Spark may choose how to join a table to the lines; it sends one this small to every task.
+SMALL_TABLE = 50_000
 
 
 def tasks_for(lines: DataFrame) -> int:
     """Number of tasks to deal ``lines`` to before they are grouped by keys that seldom repeat. Counts the lines."""
     return max(lines.sparkSession.sparkContext.defaultParallelism, -(-lines.count() // LINES_PER_TASK))
+
+
+def looked_up(rows: DataFrame, size: int) -> DataFrame:
+    """``rows``, one of two sides of a join, hashed there if their number ``size`` is too large to send them to every task."""
+    return rows.hint("shuffle_hash") if size > SMALL_TABLE else rows

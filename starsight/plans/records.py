@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsight.functions import full_name, month_diff, year_start
+from starsight.operators import looked_up
 from starsight.sources import CUSTOMERS, PRODUCTS, SALES, Star
 
 PERSONAL = ["customer_number", "first_name", "last_name"]
@@ -23,12 +24,13 @@ def wide_sales_table(star: Star) -> DataFrame:
     """Every order line once, with the details of its customer and its product.
 
     Of a key with several dimension rows the greatest counts, column by column. Lines whose key is NULL or unknown
-    stay, with NULL details and a blank name.
+    stay, with NULL details and a blank name. Lines are not sorted, whatever the size of the other tables.
     """
     customers = _one_row_per_key(star.customers, CUSTOMERS.schema.names).select(
         F.col("_key").alias("_customer"), "customer_number", full_name("first_name", "last_name").alias("customer_name"), "country", "gender", "birthdate"
     )
     products = _one_row_per_key(star.products, PRODUCTS.schema.names).select(F.col("_key").alias("_product"), "product_name", "category", "subcategory", "cost")
+    customers, products = looked_up(customers, star.customers.count()), looked_up(products, star.products.count())
     joined = star.sales.join(customers, F.col("customer_key") == F.col("_customer"), "left").join(products, F.col("product_key") == F.col("_product"), "left")
     details = ["customer_number", F.coalesce("customer_name", F.lit(" ")).alias("customer_name"), "country", "gender", "birthdate"]
     return joined.select(*SALES.schema.names, *details, "product_name", "category", "subcategory", "cost")

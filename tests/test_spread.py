@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starsight.operators import spread
-from starsight.plans import rankings, reports, trends
+from starsight.plans import baskets, history, quality, rankings, records, reports, shares, trends
 from starsight.sources import Star
 from starsight.sources.schemas import TABLE_SCHEMAS
 
@@ -30,6 +32,11 @@ def _star(spark, lines: int) -> Star:
     return Star(*[spark.createDataFrame(rows, TABLE_SCHEMAS[name]) for name, rows in tables.items()])
 
 
+def _reports(star: Star) -> DataFrame:
+    """A stored report of every customer, older than the orders."""
+    return star.customers.select("customer_key", F.lit(dt.date(2023, 12, 31)).alias("snapshot_date"), F.lit("New").alias("customer_status"))
+
+
 @pytest.mark.parametrize("name", ANALYSES)
 def test_more_lines_are_dealt_to_more_tasks(spark, monkeypatch, name):
     monkeypatch.setattr(spread, "LINES_PER_TASK", 10)
@@ -43,3 +50,11 @@ def test_orders_of_a_country_count_once(spark, monkeypatch):
     star = _star(spark, 300)
     rows = trends.country_monthly_sales(star.__class__(star.sales.unionByName(star.sales), star.customers, star.products)).collect()
     assert [(r["country"], r["total_sales"], r["total_orders"]) for r in rows] == [(None, 2000, 100), ("Norway", 4000, 200)]
+
+
+def test_lines_are_not_sorted_to_find_their_details(spark, monkeypatch):
+    monkeypatch.setattr(spread, "SMALL_TABLE", 1)
+    wide = records.wide_sales_table(_star(spark, 30))
+    plan = wide._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
+    assert wide.groupBy("customer_number").count().orderBy("customer_number").collect() == [(None, 10), ("C0", 10), ("C1", 10)]
