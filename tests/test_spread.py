@@ -18,6 +18,7 @@ ANALYSES = {
     "customers_fewest_orders": rankings.customers_fewest_orders,
     "report_customers": lambda star: reports.report_customers(star, dt.date(2025, 1, 1)),
     "report_products": lambda star: reports.report_products(star, dt.date(2025, 1, 1)),
+    "order_baskets": baskets.order_baskets,
 }
 
 
