@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsight.functions import int_div
-from starsight.operators import sums_before, totals_by_dimension, whole, with_dimension
+from starsight.operators import looked_up, sums_before, tasks_for, totals_by_dimension, whole, with_dimension
 from starsight.sources import Star
 
 
@@ -24,25 +24,28 @@ def sales_cube(star: Star) -> DataFrame:
     mark is a group of its own. A line counts once per pair of customer and product rows it matches in sums,
     and an order once per row of the result.
 
-    The lines are read once and cross one shuffle by order. There, each order notes which of its parts is the first it has
+    The lines are read once and dealt to tasks of bounded size. Each order notes which of its parts is the first it has
     in a group of any level. After that, counting distinct orders is adding ones, which needs no further pass.
     """
+    tasks = tasks_for(star.sales)
     lines = star.sales.select("order_number", F.year("order_date").alias("order_year"), "customer_key", "product_key", "sales_amount", "quantity")
-    categories = _with_copies(star.products, "product_key", "category", "_products")
-    countries = _with_copies(star.customers, "customer_key", "country", "_customers")
+    categories = looked_up(_with_copies(star.products, "product_key", "category", "_products"), star.products.count())
+    countries = looked_up(_with_copies(star.customers, "customer_key", "country", "_customers"), star.customers.count())
     times = lambda value, copies: F.sum(F.col(value).cast("bigint") * F.coalesce(copies, F.lit(1))).alias(value)
     bought = (
         lines.join(categories, "product_key", "left")
+        .repartition(tasks, "order_number", "order_year", "customer_key", "category")
         .groupBy("order_number", "order_year", "customer_key", "category")
         .agg(times("sales_amount", "_products"), times("quantity", "_products"))
     )
     parts = (
         bought.join(countries, "customer_key", "left")
+        .repartition(tasks, "order_number", "order_year", "country", "category")
         .groupBy("order_number", "order_year", "country", "category")
         .agg(times("sales_amount", "_customers"), times("quantity", "_customers"))
     )
     columns = {"order_year": "all_years", "country": "all_countries", "category": "all_categories"}
-    orders = parts.groupBy("order_number").agg(F.collect_list(F.struct(*columns, "sales_amount", "quantity")).alias("parts"))
+    orders = parts.repartition(tasks, "order_number").groupBy("order_number").agg(F.collect_list(F.struct(*columns, "sales_amount", "quantity")).alias("parts"))
 
     def level(totalled: tuple[bool, ...]) -> Column:
         """Every part of an order as it counts at one level: its group there, and whether it is the order's first in it."""
