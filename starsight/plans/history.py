@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsight.functions import full_name, month_diff, month_start, year_diff
+from starsight.operators import looked_up, tasks_for
 from starsight.plans.reports import finished_customer_report
 from starsight.sources import CUSTOMERS, Star, accepted_rows
 
@@ -76,7 +77,10 @@ def sales_by_status_at_order(star: Star, history: DataFrame) -> DataFrame:
 
     The status is that of the latest stored report dated before the order that has the customer; NULL if there is none. Of
     several rows on a date the least status counts.
+
+    Orders, and the orders and customers to be counted, are dealt to tasks of bounded size.
     """
+    tasks = tasks_for(star.sales)
     known = history.where("customer_key is not null").groupBy("customer_key", "snapshot_date").agg(F.min("customer_status").alias("status"))
     before = F.lag(F.struct("status")).over(Window.partitionBy("customer_key").orderBy("snapshot_date"))
     # One row per customer, with the dates on which the status changed: a line then finds its own without a range join.
@@ -84,15 +88,25 @@ def sales_by_status_at_order(star: Star, history: DataFrame) -> DataFrame:
     statuses = changes.groupBy("customer_key").agg(F.sort_array(F.collect_list(F.struct("snapshot_date", "status"))).alias("statuses"))
     orders = (
         star.sales.where("order_date is not null")
+        .repartition(tasks, "customer_key", "order_date", "order_number")
         .groupBy("customer_key", "order_date", "order_number")
         .agg(F.sum("sales_amount").alias("sales"))
-        .join(statuses, "customer_key", "left")
+        .join(looked_up(statuses, history.count()), "customer_key", "left")
     )
     earlier = F.filter("statuses", lambda s: s["snapshot_date"] < F.col("order_date"))
     status = F.try_element_at(earlier, F.lit(-1))["status"]
-    return orders.groupBy(month_start("order_date").alias("order_month"), status.alias("customer_status")).agg(
-        F.sum("sales").alias("total_sales"), F.count_distinct("order_number").alias("total_orders"), F.count_distinct("customer_key").alias("total_customers")
+    # Every order gives its number, with its sales, and its customer: each different one counts once in its group.
+    entries = [(kind, F.col(value).cast("string"), sales) for kind, value, sales in (("order", "order_number", F.col("sales")), ("customer", "customer_key", F.lit(None).cast("bigint")))]
+    counted = F.inline(F.array(*[F.struct(F.lit(kind).alias("kind"), value.alias("value"), sales.alias("sales")) for kind, value, sales in entries]))
+    group = ["order_month", "customer_status"]
+    once = (
+        orders.select(month_start("order_date").alias("order_month"), status.alias("customer_status"), counted)
+        .repartition(tasks, *group, "kind", "value")
+        .groupBy(*group, "kind", "value")
+        .agg(F.sum("sales").alias("sales"))
     )
+    number = lambda kind: F.count(F.when(F.col("kind") == kind, F.col("value")))
+    return once.groupBy(*group).agg(F.sum("sales").alias("total_sales"), number("order").alias("total_orders"), number("customer").alias("total_customers"))
 
 
 def customer_reports_by_year(star: Star, min_months: int = 12, vip_spend: int = 5000) -> DataFrame:
