@@ -3,7 +3,8 @@
 Fact-side checks are evaluated in a single pass over the fact table. Orphan
 checks first reduce the fact to one row per distinct key with its line count
 (map-side partial aggregation, so a hot key costs one row per task), then
-anti-join those keys against the dimension's distinct keys.
+anti-join those keys against the dimension's distinct keys. Lines are dealt to tasks
+by key and order first, so that no task meets more keys when there are more customers.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsight.operators import tasks_for
 from starsight.sources import Star
 
 CHECK_NAMES = [
@@ -35,6 +37,7 @@ def _orphan_keys(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Per non-NULL fact key absent from the dimension: lines, sales and order-date range."""
     per_key = (
         facts.where(F.col(key).isNotNull())
+        .repartition(tasks_for(facts), key, "order_number")
         .groupBy(key)
         .agg(
             F.count(F.lit(1)).alias("lines"),
