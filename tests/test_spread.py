@@ -20,6 +20,7 @@ ANALYSES = {
     "report_products": lambda star: reports.report_products(star, dt.date(2025, 1, 1)),
     "order_baskets": baskets.order_baskets,
     "unmatched_keys": quality.unmatched_keys,
+    "check_star_integrity": quality.check_star_integrity,
     "sales_cube": shares.sales_cube,
     "sales_by_status_at_order": lambda star: history.sales_by_status_at_order(star, _reports(star)),
 }
