@@ -11,15 +11,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Lines whose keys one task groups, about.
-LINES_PER_TASK = 500_000
+# Lines whose keys one task groups, about; and at most, where that keeps the tasks few (see tasks_for).
+LINES_PER_TASK, MOST_LINES = 500_000, 3_000_000
 # Rows up to which Spark may choose how to join a table to the lines; it sends one this small to every task.
 SMALL_TABLE = 50_000
 
 
 def tasks_for(lines: DataFrame) -> int:
-    """Number of tasks to deal ``lines`` to before they are grouped by keys that seldom repeat. Counts the lines."""
-    return max(lines.sparkSession.sparkContext.defaultParallelism, -(-lines.count() // LINES_PER_TASK))
+    """Number of tasks to deal ``lines`` to before they are grouped by keys that seldom repeat. Counts the lines.
+
+    Up to ``spark.shuffle.sort.bypassMergeThreshold`` tasks, each row is written to its task's file at once. For
+    more, a task that reads a file gathers and sorts its rows in memory, so tasks get larger first, up to ``MOST_LINES``.
+    """
+    context, number = lines.sparkSession.sparkContext, lines.count()
+    unsorted = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    tasks = min(-(-number // LINES_PER_TASK), max(unsorted, -(-number // MOST_LINES)))
+    return max(context.defaultParallelism, tasks)
 
 
 def looked_up(rows: DataFrame, size: int) -> DataFrame:

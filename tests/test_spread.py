@@ -57,6 +57,12 @@ def test_orders_of_a_country_count_once(spark, monkeypatch):
     assert [(r["country"], r["total_sales"], r["total_orders"]) for r in rows] == [(None, 2000, 100), ("Norway", 4000, 200)]
 
 
+def test_tasks_get_larger_before_there_are_too_many(spark, monkeypatch):
+    monkeypatch.setattr(spread, "LINES_PER_TASK", 1)
+    monkeypatch.setattr(spread, "MOST_LINES", 2)
+    assert [spread.tasks_for(spark.range(lines)) for lines in (150, 300, 600)] == [150, 200, 300]
+
+
 def test_lines_are_not_sorted_to_find_their_details(spark, monkeypatch):
     monkeypatch.setattr(spread, "SMALL_TABLE", 1)
     wide = records.wide_sales_table(_star(spark, 30))
