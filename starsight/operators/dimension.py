@@ -29,7 +29,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsight.operators.spread import tasks_for
+from starsight.operators.spread import looked_up, tasks_for
 
 # Name under which the fact's own copy of the join key survives a dimension join.
 FACT_KEY = "_fact_key"
@@ -107,8 +107,9 @@ def aggregate_by_dimension_row(
     * additive measures are aggregated per key;
     * values to be counted are reduced to distinct (key, value) pairs, which spreads a hot key over as many
       tasks as it has values, and dealt to tasks of bounded size (see :func:`tasks_for`), since there can be nearly as many pairs as lines;
-    * only then are keys looked up. Those of no dimension row fall together, and so do their
-      values, so that each counts once in the unmatched group.
+    * only then are keys looked up. Those of no dimension row fall together, and so may their
+      values, which are compared once more, so that each counts once in the unmatched group. Pairs of a
+      known key are all different: they are just counted, so that few rows are shuffled again.
     """
     derived = derived or {c: F.col(c) for c in dim_columns}
     additive = [(name, kind, column) for name, kind, column in measures if kind != "distinct"]
@@ -118,15 +119,17 @@ def aggregate_by_dimension_row(
 
     rows = dim.select(key, *dim_columns).where(F.col(key).isNotNull())
     known = rows.select(F.col(key).alias("_known")).distinct()
-    looked_up = F.col("_key") == F.col("_known")
-    totals = per_key.join(known, looked_up, "left").groupBy("_known").agg(*[_COMBINE[kind](name).alias(name) for name, kind, _ in additive])
-    tasks = tasks_for(lines) if counted else 0
+    same_key = F.col("_key") == F.col("_known")
+    parts, tasks = per_key, tasks_for(lines) if counted else 0
     for name, column in counted:
-        pairs = lines.select(F.col(key).alias("_key"), F.col(column).alias("_value")).where("_value is not null")
-        pairs = pairs.repartition(tasks, "_key", "_value").distinct()
-        matched = pairs.join(known, looked_up, "left").select("_known", "_value").repartition(tasks, "_known", "_value").distinct()
-        totals = totals.unionByName(matched.groupBy("_known").agg(F.count("_value").alias(name)), allowMissingColumns=True)
-    totals = totals.groupBy("_known").agg(*[_COMBINE[kind](name).alias(name) for name, kind, _ in measures])
-    totals = totals.fillna(0, [name for name, _ in counted]) if counted else totals
+        pairs = lines.select(F.col(key).alias("_key"), F.col(column).alias(f"_{name}")).where(F.col(f"_{name}").isNotNull())
+        parts = parts.unionByName(pairs.repartition(tasks, "_key", f"_{name}").distinct(), allowMissingColumns=True)
+    found = parts.join(looked_up(known, dim.count()), same_key, "left")
+    unmatched = F.col("_known").isNull()
+    combined = [_COMBINE[kind](name).alias(name) for name, kind, _ in additive]
+    values = [F.when(unmatched, F.col(f"_{name}")).alias(f"_{name}") for name, _ in counted]
+    once = found.groupBy("_known", *values).agg(*combined, *[F.count(f"_{name}").alias(name) for name, _ in counted])
+    numbers = [F.sum(F.when(unmatched, F.least(name, F.lit(1))).otherwise(F.col(name))).alias(name) for name, _ in counted]
+    totals = once.groupBy("_known").agg(*combined, *numbers)
     joined = totals.join(rows, F.col("_known") == F.col(key), "left")
     return joined.groupBy(key, *[expr.alias(name) for name, expr in derived.items()]).agg(*[_COMBINE[kind](name).alias(name) for name, kind, _ in measures])

@@ -63,6 +63,16 @@ def test_tasks_get_larger_before_there_are_too_many(spark, monkeypatch):
     assert [spread.tasks_for(spark.range(lines)) for lines in (150, 300, 600)] == [150, 200, 300]
 
 
+def test_pairs_of_known_customers_are_dealt_out_once(spark):
+    star = _star(spark, 30)
+    # The orders of the unknown customer 2 again, under another unknown key.
+    again = star.sales.where("customer_key = 2").withColumn("customer_key", F.lit(7).cast("bigint"))
+    report = reports.report_customers(Star(star.sales.unionByName(again), star.customers, star.products), dt.date(2025, 1, 1))
+    assert report._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 2
+    rows = {r["customer_key"]: (r["total_orders"], r["total_products"], r["total_sales"]) for r in report.collect()}
+    assert rows == {None: (10, 4, 200), 0: (10, 4, 100), 1: (10, 4, 100)}
+
+
 def test_lines_are_not_sorted_to_find_their_details(spark, monkeypatch):
     monkeypatch.setattr(spread, "SMALL_TABLE", 1)
     wide = records.wide_sales_table(_star(spark, 30))
