@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsight.functions import fold_key, int_avg, year_diff
-from starsight.operators import totals_by_dimension
+from starsight.operators import tasks_for, totals_by_dimension
 from starsight.sources import Star
 
 
@@ -87,10 +87,10 @@ KPI_LABELS = [
 def kpi_summary(star: Star) -> DataFrame:
     """The seven headline measures as one row.
 
-    Sales, units, mean line price (truncated) and distinct orders come from one pass
-    over the fact; product and customer counts from the dimensions; buying customers
+    Sales, units and mean line price (truncated) come from one pass over the fact,
+    distinct orders from another; product and customer counts from the dimensions; buying customers
     are dimension rows whose key occurs in the fact (a semi-join against the fact's
-    distinct keys, so each key crosses the shuffle once per task at most). The
+    distinct keys, so each key crosses the shuffle once per task at most). Order and
     dimension figures enter as scalar subqueries.
     """
     s, c, p = star.sales, star.customers, star.products
@@ -98,13 +98,15 @@ def kpi_summary(star: Star) -> DataFrame:
     customers = c.agg(F.count("customer_key")).scalar()
     buyer_keys = s.select("customer_key").where(F.col("customer_key").isNotNull()).distinct()
     buyers = c.join(buyer_keys, "customer_key", "left_semi").agg(F.count(F.lit(1))).scalar()
+    # Order numbers compress best in the order of the lines, so they are dealt out before repeats go.
+    orders = s.select("order_number").repartition(tasks_for(s), "order_number").distinct().agg(F.count("order_number")).scalar()
     return s.agg(
         F.sum("sales_amount").alias("total_sale"),
         F.sum("quantity").alias("items_sold"),
         int_avg("price").alias("average_price"),
-        F.count_distinct("order_number").alias("total_orders"),
     ).select(
         "*",
+        orders.alias("total_orders"),
         products.alias("total_product_number"),
         customers.alias("total_customer_number"),
         buyers.alias("customers_that_placed_order"),

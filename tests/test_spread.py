@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsight.operators import spread
-from starsight.plans import baskets, history, quality, rankings, records, reports, shares, trends
+from starsight.plans import baskets, exploration, history, quality, rankings, records, reports, shares, trends
 from starsight.sources import Star
 from starsight.sources.schemas import TABLE_SCHEMAS
 
@@ -22,6 +22,7 @@ ANALYSES = {
     "unmatched_keys": quality.unmatched_keys,
     "check_star_integrity": quality.check_star_integrity,
     "sales_cube": shares.sales_cube,
+    "kpi_summary": exploration.kpi_summary,
     "sales_by_status_at_order": lambda star: history.sales_by_status_at_order(star, _reports(star)),
 }
 
