@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsight.functions import full_name, month_diff, month_start, year_diff
@@ -112,26 +112,32 @@ def sales_by_status_at_order(star: Star, history: DataFrame) -> DataFrame:
 def customer_reports_by_year(star: Star, min_months: int = 12, vip_spend: int = 5000) -> DataFrame:
     """The customer report as it would have read on 31 December of every year with sales, and of those between.
 
-    A year's slice knows only lines dated up to then. The lines are read once: whatever adds to a total is
-    booked in the year in which it first counts (an order and a product in the year of
-    their first line), and running totals over a customer's years give every slice.
+    A year's slice knows only lines dated up to then. Whatever adds to a total is booked in the year
+    in which it first counts (an order and a product in the year of their first line), and running totals over
+    a customer's years give every slice.
     """
     sales = star.sales.where(F.col("order_date").isNotNull())
     year = F.year("order_date")
-
-    def entry(kind: str, value: Column, filled: bool) -> Column:
-        booked = [("last", "date", F.col("order_date")), ("sales", "bigint", F.col("sales_amount")), ("units", "bigint", F.col("quantity"))]
-        return F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("value"), *((c if filled else F.lit(None)).cast(t).alias(n) for n, t, c in booked))
-
-    entries = F.array(entry("year", year, True), entry("order", F.col("order_number"), False), entry("product", F.col("product_key"), False))
-    totals = [F.min("first").alias("first"), F.max("last").alias("last"), F.sum("sales").alias("sales"), F.sum("units").alias("units")]
-    once = sales.select("customer_key", F.col("order_date").alias("first"), F.inline(entries)).where("value is not null").groupBy("customer_key", "kind", "value").agg(*totals)
-    # All lines without a known customer form one group, in which an order counts once.
     known = star.customers.select(F.col("customer_key").alias("buyer")).where("buyer is not null").distinct()
-    once = once.join(known, F.col("customer_key") == F.col("buyer"), "left").groupBy("buyer", "kind", "value").agg(*totals)
-    yearly = once.groupBy("buyer", F.year("first").alias("year")).agg(
-        *totals, F.count_if(F.col("kind") == "order").alias("orders"), F.count_if(F.col("kind") == "product").alias("products")
-    )
+    known, same_key, unknown = looked_up(known, star.customers.count()), F.col("customer_key") == F.col("buyer"), F.col("buyer").isNull()
+    tasks = tasks_for(sales)
+
+    def new_values(column: str, name: str) -> DataFrame:
+        """``name``: how many values of ``column`` each buyer has for the first time in a year."""
+        lines = sales.select("customer_key", F.col(column).alias("value"), "order_date").where("value is not null")
+        pairs = lines.repartition(tasks, "customer_key", "value").groupBy("customer_key", "value").agg(F.min("order_date").alias("first"))
+        # All lines without a known customer form one group, in which a value counts once. Those of a known
+        # customer are all different, so they are just counted, and few rows are shuffled again.
+        group = [F.when(~unknown, F.year("first")).alias("_year"), F.when(unknown, F.col("value")).alias("_value")]
+        once = pairs.join(known, same_key, "left").groupBy("buyer", *group).agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("_values"))
+        return once.groupBy("buyer", F.year("first").alias("year")).agg(F.sum(F.when(unknown, 1).otherwise(F.col("_values"))).alias(name))
+
+    dates = [F.min("first").alias("first"), F.max("last").alias("last")]
+    booked = sales.select("customer_key", year.alias("year"), F.col("order_date").alias("first"), F.col("order_date").alias("last"), F.col("sales_amount").alias("sales"), F.col("quantity").alias("units"))
+    booked = booked.groupBy("customer_key", "year").agg(*dates, F.sum("sales").alias("sales"), F.sum("units").alias("units")).join(known, same_key, "left").drop("customer_key")
+    for column, name in (("order_number", "orders"), ("product_key", "products")):
+        booked = booked.unionByName(new_values(column, name), allowMissingColumns=True)
+    yearly = booked.groupBy("buyer", "year").agg(*dates, *(F.sum(c).alias(c) for c in ("sales", "units", "orders", "products"))).fillna(0, ["orders", "products"])
     in_time = Window.partitionBy("buyer").orderBy("year")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {"total_orders": "orders", "total_sales": "sales", "total_quantity": "units", "total_products": "products"}

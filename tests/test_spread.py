@@ -23,6 +23,7 @@ ANALYSES = {
     "check_star_integrity": quality.check_star_integrity,
     "sales_cube": shares.sales_cube,
     "kpi_summary": exploration.kpi_summary,
+    "customer_reports_by_year": history.customer_reports_by_year,
     "sales_by_status_at_order": lambda star: history.sales_by_status_at_order(star, _reports(star)),
 }
 
